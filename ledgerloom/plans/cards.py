@@ -52,9 +52,14 @@ def recode_status(df: DataFrame) -> DataFrame:
     return df.withColumn("status", recoded_status(F.col("status")))
 
 
-def active_customers_job(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """The customer job, file to file: read CSV, keep exactly 'active', recode, write CSV."""
-    write_csv(recode_status(filter_status(read_csv(spark, input_path, CUSTOMER_SCHEMA))), output_path)
+def active_customers_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """The customer job, file to file: read CSV, keep exactly 'active', recode, write CSV.
+
+    Returns the rows it wrote (before the CSV writer trims surrounding spaces).
+    """
+    kept = recode_status(filter_status(read_csv(spark, input_path, CUSTOMER_SCHEMA)))
+    write_csv(kept, output_path)
+    return kept
 
 
 def status_filter(spark: SparkSession, tables: str, value: str = "active") -> DataFrame:
@@ -105,9 +110,14 @@ def count_by_date_and_merchant(df: DataFrame, strict: bool = True) -> DataFrame:
     )
 
 
-def daily_merchant_counts_job(spark: SparkSession, input_path: str, output_path: str, strict: bool = True) -> None:
-    """The transaction job, file to file: card CSV in, headered counts CSV out."""
-    write_csv(count_by_date_and_merchant(read_csv(spark, input_path, CARD_TRANSACTION_SCHEMA), strict), output_path)
+def daily_merchant_counts_job(spark: SparkSession, input_path: str, output_path: str, strict: bool = True) -> DataFrame:
+    """The transaction job, file to file: card CSV in, headered counts CSV out.
+
+    Returns the counts it wrote.
+    """
+    counts = count_by_date_and_merchant(read_csv(spark, input_path, CARD_TRANSACTION_SCHEMA), strict)
+    write_csv(counts, output_path)
+    return counts
 
 
 def daily_merchant_counts_lenient(spark: SparkSession, tables: str) -> DataFrame:
