@@ -63,21 +63,23 @@ def display_timestamp(date_value: Column, time_value: Column) -> Column:
     """A zone-less timestamp from display numbers ``YYYYMMDD`` and ``HHMMSS``.
 
     Null when either is null, the date is not a real calendar date, or the
-    time is outside 00:00:00-23:59:59.  Leading zeros lost by a display number
-    (``1510`` for ``001510``) are restored.
+    time is outside 00:00:00-23:59:59.  The parts are taken with integer
+    arithmetic, so a display value that lost its leading zeros (``1510`` for
+    ``001510``) reads correctly.
     """
-    day = yyyymmdd_to_date(F.lpad(date_value.cast("string"), 8, "0"))
-    hhmmss = F.lpad(time_value.cast("string"), 6, "0")
-    ok = day.isNotNull() & is_hhmmss(hhmmss) & (time_value >= 0) & (date_value >= 0)
+    d = date_value.cast("int")
+    t = time_value.cast("int")
+    hour, minute, second = F.floor(t / 10000), F.floor(t / 100) % 100, t % 100
+    ok = (d >= 0) & (t >= 0) & (hour <= 23) & (minute <= 59) & (second <= 59)
     return F.when(
         ok,
-        F.make_timestamp_ntz(
-            F.year(day),
-            F.month(day),
-            F.dayofmonth(day),
-            F.substring(hhmmss, 1, 2).cast("int"),
-            F.substring(hhmmss, 3, 2).cast("int"),
-            F.substring(hhmmss, 5, 2).cast("int"),
+        F.try_make_timestamp_ntz(
+            F.floor(d / 10000).cast("int"),
+            (F.floor(d / 100) % 100).cast("int"),
+            (d % 100).cast("int"),
+            hour.cast("int"),
+            minute.cast("int"),
+            second.cast("int"),
         ),
     )
 
