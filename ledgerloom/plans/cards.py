@@ -253,3 +253,93 @@ def approx_top_merchants(spark: SparkSession, tables: str, min_share: float = 0.
     return counts.where(F.col("n") >= total * F.lit(min_share)).select(
         "merchant_id", F.col("n").cast("double").alias("approx_count"), (F.col("n") / total).cast("double").alias("share")
     )
+
+
+# ---------------------------------------------------------- reference SQL ---
+# What each job returns, stated as plain SQL over the source tables (DuckDB
+# dialect), for tests to compare the Spark jobs with.
+
+CARD_DATE_SQL = (
+    "CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?') "
+    "THEN TRY_CAST(substr(date, 1, 10) AS DATE) END"
+)
+
+RECODED_STATUS_SQL = "CASE WHEN lower(status) = 'active' THEN 'A' WHEN lower(status) = 'inactive' THEN 'I' ELSE status END"
+
+STATUS_FILTER_SQL = "SELECT customer_id, name, country, status FROM customer_status WHERE status = 'active'"
+
+STATUS_RECODE_SQL = f"SELECT customer_id, name, country, {RECODED_STATUS_SQL} AS status FROM customer_status"
+
+ACTIVE_CUSTOMERS_SQL = (
+    f"SELECT customer_id, name, country, {RECODED_STATUS_SQL} AS status FROM customer_status WHERE status = 'active'"
+)
+
+CUSTOMER_STATUS_COUNTS_SQL = f"""
+SELECT {RECODED_STATUS_SQL} AS status, count(*) AS rows, count(DISTINCT customer_id) AS customers,
+       count(*) FILTER (WHERE status = 'active') AS kept
+FROM customer_status GROUP BY 1
+"""
+
+DAILY_MERCHANT_COUNTS_SQL = f"""
+SELECT {CARD_DATE_SQL} AS transaction_date, merchant_id, count(*) AS transaction_count
+FROM card_transactions GROUP BY 1, 2
+"""
+
+TRANSACTION_DATE_SQL = f"SELECT id, date, {CARD_DATE_SQL} AS transaction_date FROM card_transactions"
+
+SPLIT_TIMESTAMPS_SQL = """
+SELECT id,
+       CASE WHEN ok THEN replace(substr(date, 1, 10), '-', '') END AS trxn_dt,
+       CASE WHEN ok THEN CASE WHEN length(date) = 10 THEN '000000' ELSE replace(substr(date, 12, 8), ':', '') END END AS trxn_tm
+FROM (SELECT *, coalesce(regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?'), false) AS ok
+      FROM card_transactions)
+"""
+
+DEDUPE_CARD_TRANSACTIONS_SQL = """
+SELECT id, date, client_id, card_id, amount, use_chip, merchant_id, merchant_city, merchant_state, zip, mcc, errors,
+       count(*) AS copies
+FROM card_transactions GROUP BY ALL
+"""
+
+DAILY_MERCHANT_AMOUNTS_SQL = f"""
+SELECT transaction_date, merchant_id, count(*) AS transactions,
+       CAST(coalesce(sum(value), 0) AS DECIMAL(20, 2)) AS total_amount,
+       count(*) FILTER (WHERE value < 0) AS refunds, count(*) FILTER (WHERE value IS NULL) AS unreadable
+FROM (SELECT {CARD_DATE_SQL} AS transaction_date, merchant_id,
+             CASE WHEN regexp_full_match(amount, '\\$-?[0-9]+(\\.[0-9]+)?')
+                  THEN TRY_CAST(substr(amount, 2) AS DECIMAL(18, 2)) END AS value
+      FROM card_transactions)
+GROUP BY 1, 2
+"""
+
+TOP_MERCHANTS_PER_DAY_SQL = f"""
+SELECT transaction_date, rank, merchant_id, transaction_count FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY transaction_date ORDER BY transaction_count DESC, merchant_id) AS INTEGER) AS rank
+  FROM (SELECT {CARD_DATE_SQL} AS transaction_date, merchant_id, count(*) AS transaction_count
+        FROM card_transactions GROUP BY 1, 2)
+  WHERE transaction_date IS NOT NULL AND merchant_id IS NOT NULL)
+WHERE rank <= 3
+"""
+
+MERCHANT_STATE_MONTHLY_COUNTS_SQL = f"""
+SELECT CAST(date_trunc('month', {CARD_DATE_SQL}) AS DATE) AS month, merchant_state, count(*) AS transactions,
+       count(DISTINCT merchant_id) AS merchants, count(DISTINCT client_id) AS clients
+FROM card_transactions GROUP BY 1, 2
+"""
+
+CARD_ERROR_COUNTS_SQL = """
+SELECT error, use_chip, count(*) AS occurrences, count(DISTINCT merchant_id) AS merchants
+FROM (SELECT DISTINCT rid, error, use_chip, merchant_id FROM (
+        SELECT rid, trim(unnest(string_split(errors, ','))) AS error, use_chip, merchant_id
+        FROM (SELECT row_number() OVER () AS rid, * FROM card_transactions WHERE errors IS NOT NULL)))
+WHERE error <> ''
+GROUP BY 1, 2
+"""
+
+ACTIVE_CUSTOMER_DAILY_COUNTS_SQL = f"""
+SELECT {CARD_DATE_SQL} AS transaction_date, count(*) AS transactions, count(DISTINCT client_id) AS clients,
+       count(DISTINCT merchant_id) AS merchants
+FROM card_transactions
+WHERE client_id IN (SELECT customer_id FROM customer_status WHERE status = 'active')
+GROUP BY 1
+"""

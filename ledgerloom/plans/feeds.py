@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from pyspark import StorageLevel
 
-from ..functions.fields import display_bytes, packed_bytes, packed_value, space_bytes, text_bytes
+from ..functions.fields import display_bytes, packed_bytes, space_bytes, text_bytes
 from ..layouts import feed_layout
 from ..operators.decode import layout_columns, trim_counted
 from ..operators.ranking import positions_within
@@ -140,9 +140,11 @@ def redefines_views(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def control_totals(spark: SparkSession, tables: str) -> DataFrame:
-    """Per feed file: the detail count and amount total its trailer should carry."""
-    files = landed(spark, tables, FEED)
+def feed_control_totals(files: DataFrame) -> DataFrame:
+    """Per feed file: detail count, detail amount total and unreadable amounts.
+
+    Every listed file gets a row, also one without records.
+    """
     fields = feed_fields(files).select("file", "rec_type", "amount")
     every_file = files.select(
         F.col("path").alias("file"), F.lit(None).cast("string").alias("rec_type"), F.lit(None).cast("decimal(9,2)").alias("amount")
@@ -159,6 +161,11 @@ def control_totals(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def control_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Per feed file: the detail count and amount total its trailer should carry."""
+    return feed_control_totals(landed(spark, tables, FEED))
+
+
 def reconcile(fields: DataFrame, files: DataFrame) -> DataFrame:
     """One row per file: record counts by type, detail total, trailer values and issues.
 
@@ -276,37 +283,39 @@ def trailer_record(count: Column, total: Column) -> Column:
     )
 
 
-def feed_writer(spark: SparkSession, tables: str) -> DataFrame:
-    """Rebuild each feed with exactly one header as a balanced extract with a fresh trailer.
+def rebuild_feeds(files: DataFrame) -> DataFrame:
+    """Balanced feeds: ``(file, record_no, record)`` for every file with exactly one header.
 
     The new feed is the header unchanged, every detail unchanged in original
-    order, and one computed trailer.  One extract file is written per feed.
+    order, and one trailer computed from those details.
     """
-    files = landed(spark, tables, FEED)
-    raw = cut_records(files, 80).withColumn("rec_type", F.decode(F.substring("record", 1, 1), "ISO-8859-1"))
-    ebcdic = {"H": "È", "D": "Ä", "T": "ã"}  # H, D and T in code page 037, read as Latin-1
+    fields = feed_fields(files, with_record=True).select("file", "record_no", "record", "rec_type", "amount")
     kind = F.col("rec_type")
-    amount = feed_layout().find("dtl_amount")
-    raw = raw.withColumn(
-        "amount", F.when(kind == ebcdic["D"], packed_value(F.col("record"), amount.offset, amount.size, amount.spark_type(), 2))
+    per_file = (
+        fields.groupBy("file")
+        .agg(
+            F.count_if(kind == "H").alias("headers"),
+            F.count_if(kind == "D").alias("details"),
+            F.coalesce(F.sum(F.when(kind == "D", F.col("amount"))), F.lit(0)).cast(T.DecimalType(13, 2)).alias("total"),
+        )
+        .where(F.col("headers") == 1)
     )
-    per_file = raw.groupBy("file").agg(
-        F.count_if(kind == ebcdic["H"]).alias("headers"),
-        F.count_if(kind == ebcdic["D"]).alias("details"),
-        F.coalesce(F.sum("amount"), F.lit(0)).cast(T.DecimalType(13, 2)).alias("total"),
-    ).where(F.col("headers") == 1)
-    kept = raw.join(per_file.select("file"), ["file"], "left_semi")
-    header = kept.where(kind == ebcdic["H"]).select("file", F.lit(0).cast("bigint").alias("record_no"), "record")
-    details = positions_within(kept.where(kind == ebcdic["D"]).select("file", "record_no", "record"), ["file"], "record_no")
+    kept = fields.join(per_file.select("file"), ["file"], "left_semi")
+    header = kept.where(kind == "H").select("file", F.lit(0).cast("bigint").alias("record_no"), "record")
+    details = positions_within(kept.where(kind == "D").select("file", "record_no", "record"), ["file"], "record_no")
     details = details.select("file", (F.col("position") + 1).alias("record_no"), "record")
     trailer = per_file.select(
         "file", (F.col("details") + 1).alias("record_no"), trailer_record(F.col("details"), F.col("total")).alias("record")
     )
-    rebuilt = header.unionByName(details).unionByName(trailer)
-    folder = run_folder(spark, "feed_rebuilt")
+    return header.unionByName(details).unionByName(trailer)
+
+
+def feed_writer(spark: SparkSession, tables: str) -> DataFrame:
+    """Rebuild each feed with exactly one header as a balanced extract, one file per feed."""
+    rebuilt = rebuild_feeds(landed(spark, tables, FEED))
     write_extract(
         rebuilt.withColumn("target", F.regexp_replace("file", "^/+", "")),
-        folder,
+        run_folder(spark, "feed_rebuilt"),
         80,
         "overwrite",
         target_col="target",
