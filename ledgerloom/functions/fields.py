@@ -54,12 +54,24 @@ def packed_value(record: Column, offset: int, size: int, dtype: T.DataType, scal
 
 
 def display_value(text: Column, offset: int, size: int, dtype: T.DataType, scale: int = 0) -> Column:
-    """PIC 9 display: one digit character per byte; anything else gives null."""
+    """PIC 9 display: one digit character per byte of decoded text; anything else gives null."""
     digits = _slice(text, offset, size)
     valid = digits.rlike(f"^[0-9]{{{size}}}$")
     return F.when(valid, _with_point(digits, size, scale).try_cast(dtype))
 
 
+# Zone nibble of a display digit byte: F in EBCDIC (F0-F9), 3 in ASCII (30-39).
+DIGIT_ZONE = {"ebcdic": "F", "ascii": "3"}
+
+
+def display_from_bytes(raw: Column, size: int, zone: str, dtype: T.DataType, scale: int = 0) -> Column:
+    """PIC 9 display digits straight from the field's bytes, for one code page's digit zone."""
+    hex_text = F.hex(raw)
+    valid = hex_text.rlike(f"^({zone}[0-9]){{{size}}}$")
+    digits = F.regexp_replace(hex_text, f"{zone}([0-9])", "$1")
+    return F.when(valid, _with_point(digits, size, scale).try_cast(dtype))
+
+
 def binary_value(record: Column, offset: int, size: int, dtype: T.DataType, scale: int = 0, signed: bool = False) -> Column:
     """COMP: a big-endian binary integer, unsigned unless ``signed``."""
     hex_text = F.hex(_slice(record, offset, size))

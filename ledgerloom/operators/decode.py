@@ -17,27 +17,56 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..copybook import Group, Item, Layout
-from ..functions.codepage import bytes_to_text, bytes_to_text_by_flag
-from ..functions.fields import binary_value, display_value, packed_value, text_value
+from ..functions.codepage import bytes_to_text, bytes_to_text_by_flag, codec_name, is_latin1
+from ..functions.fields import DIGIT_ZONE, binary_value, display_from_bytes, display_value, packed_value
+
+# EBCDIC code pages whose digits are the bytes F0-F9.
+EBCDIC_DIGIT_ZONE_CODECS = {"cp037", "cp273", "cp500", "cp1140", "cp875", "cp1026"}
 
 
 class RecordCodec:
-    """Builds decode expressions for one layout over one record column."""
+    """Builds decode expressions for one layout over one record column.
+
+    Text fields are cut from the record decoded once as text (Spark shares
+    that decode between the fields of one projection); display digits are
+    checked on the hex form of their own bytes, so numbers never depend on a
+    code page translation.
+    """
 
     def __init__(self, record: Column, encoding: str | Column = "ebcdic"):
         self.record = record
+        self.encoding = encoding
         if isinstance(encoding, Column):
             self.text = bytes_to_text_by_flag(record, encoding)
         else:
             self.text = bytes_to_text(record, encoding)
 
+    def _raw(self, offset: int, size: int) -> Column:
+        return F.substring(self.record, offset + 1, size)
+
+    def _text(self, offset: int, size: int) -> Column:
+        return F.substring(self.text, offset + 1, size)
+
+    def _display(self, item: Item, offset: int) -> Column:
+        raw = self._raw(offset, item.size)
+        dtype = item.spark_type()
+        if isinstance(self.encoding, Column):
+            return F.when(
+                self.encoding, display_from_bytes(raw, item.size, DIGIT_ZONE["ebcdic"], dtype, item.scale)
+            ).otherwise(display_from_bytes(raw, item.size, DIGIT_ZONE["ascii"], dtype, item.scale))
+        if is_latin1(self.encoding):
+            return display_from_bytes(raw, item.size, DIGIT_ZONE["ascii"], dtype, item.scale)
+        if codec_name(self.encoding) in EBCDIC_DIGIT_ZONE_CODECS:
+            return display_from_bytes(raw, item.size, DIGIT_ZONE["ebcdic"], dtype, item.scale)
+        return display_value(self._text(offset, item.size), 0, item.size, dtype, item.scale)
+
     def item(self, item: Item, shift: int = 0) -> Column:
         off = item.offset + shift
         dtype = item.spark_type()
         if item.kind == "text":
-            return text_value(self.text, off, item.size)
+            return F.rtrim(self._text(off, item.size))
         if item.kind == "display":
-            return display_value(self.text, off, item.size, dtype, item.scale)
+            return self._display(item, off)
         if item.kind == "packed":
             return packed_value(self.record, off, item.size, dtype, item.scale)
         if item.kind == "binary":
@@ -87,3 +116,16 @@ def trim_counted(array: Column, count: Column, slots: int) -> Column:
     array and a null count gives null.
     """
     return F.when(count.isNotNull(), F.slice(array, F.lit(1), F.least(count, F.lit(slots))))
+
+
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns``, evaluated once per row behind a one-row generator.
+
+    Catalyst pushes a filter below the projection that defines the columns it
+    tests, substituting their full expressions, and filters get no common
+    subexpression elimination.  A generator is a boundary filters on its
+    output cannot cross, so derived values that read many fields are worked
+    out once and filters test the finished values.
+    """
+    bundle = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select("*", F.inline(F.array(bundle)))

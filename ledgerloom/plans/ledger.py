@@ -15,11 +15,11 @@ from pyspark.sql import types as T
 
 from ..functions.dates import display_timestamp, seconds_between
 from ..layouts import ledger_layout
-from ..operators.decode import layout_columns
+from ..operators.decode import computed_once
 from ..operators.ranking import top_k_per_group
 from ..operators.transcode import transcode_records
 from ..sources.extracts import read_extract
-from ..sources.landing import cut_records, is_ebcdic_path
+from ..sources.landing import cut_records
 from ..workspace import run_folder
 from .extracts import LEDGER, convert_extract, in_folder, landed
 
@@ -49,10 +49,15 @@ def display_columns(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def with_timestamps(df: DataFrame) -> DataFrame:
-    """Add zone-less ``trxn_ts`` and ``post_ts`` and the posting lag in seconds."""
+    """Add zone-less ``trxn_ts`` and ``post_ts`` and the posting lag in seconds.
+
+    They are computed once per row behind a one-row generator, so a filter on
+    them stays above it instead of being pushed down and re-evaluated (each
+    timestamp reads its date and time fields many times).
+    """
     trxn_ts = display_timestamp(F.col("trxn_date"), F.col("trxn_time"))
     post_ts = display_timestamp(F.col("post_date"), F.col("post_time"))
-    return df.withColumn("trxn_ts", trxn_ts).withColumn("post_ts", post_ts).withColumn(
+    return computed_once(df, trxn_ts=trxn_ts, post_ts=post_ts).withColumn(
         "lag_seconds", seconds_between(F.col("trxn_ts"), F.col("post_ts"))
     )
 
@@ -129,40 +134,26 @@ def top_accounts_by_volume(spark: SparkSession, tables: str, k: int = 10) -> Dat
     return ranked.select("currency_code", F.col("rank").cast("int"), "acct_id", "transactions", "gross")
 
 
-def lower_median(df: DataFrame, group_cols: list[str], value_col: str, out: str) -> DataFrame:
-    """Exact lower median (the value at position ceil(n/2)) of ``value_col`` per group.
+def posting_lag_by_channel(spark: SparkSession, tables: str) -> DataFrame:
+    """Distribution of transaction-to-posting delay per channel.
 
-    Values are first counted per (group, value), so the ordering window runs
-    over distinct values rather than over every row of a hot group.
+    Records are counted once per (channel, lag); every statistic, including
+    the exact lower median (the lag at position ceil(n/2)), comes from that
+    table, so the ordering window runs over distinct lags rather than over
+    every record of a busy channel.
     """
-    counts = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*group_cols)
-    ranked = counts.withColumn("_cum", F.sum("_c").over(running)).withColumn("_n", F.sum("_c").over(whole))
-    return (
-        ranked.where(F.col("_cum") >= F.ceil(F.col("_n") / 2))
-        .groupBy(*group_cols)
-        .agg(F.min(value_col).alias(out))
-    )
-
-
-def posting_lag_by_channel(spark: SparkSession, tables: str) -> DataFrame:
-    """Distribution of transaction-to-posting delay per channel."""
-    lags = (
-        with_timestamps(ledger_records(spark, tables))
-        .where(F.col("lag_seconds").isNotNull())
-        .select("channel_code", F.col("lag_seconds").alias("lag"))
-    )
-    stats = lags.groupBy("channel_code").agg(
-        F.count(F.lit(1)).alias("records"),
+    lags = with_timestamps(ledger_records(spark, tables)).select("channel_code", F.col("lag_seconds").alias("lag"))
+    counts = lags.where(F.col("lag").isNotNull()).groupBy("channel_code", "lag").agg(F.count(F.lit(1)).alias("n"))
+    running = Window.partitionBy("channel_code").orderBy("lag").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("channel_code")
+    ranked = counts.withColumn("cum", F.sum("n").over(running)).withColumn("total", F.sum("n").over(whole))
+    return ranked.groupBy("channel_code").agg(
+        F.sum("n").alias("records"),
         F.min("lag").alias("min_lag"),
         F.max("lag").alias("max_lag"),
-        F.avg("lag").cast("double").alias("avg_lag"),
-        F.count_if(F.col("lag") > 86400).alias("over_one_day"),
-    )
-    median = lower_median(lags, ["channel_code"], "lag", "median_lag")
-    return stats.join(median, ["channel_code"]).select(
-        "channel_code", "records", "min_lag", "max_lag", "avg_lag", "median_lag", "over_one_day"
+        (F.sum(F.col("lag").cast("double") * F.col("n")) / F.sum("n")).alias("avg_lag"),
+        F.min(F.when(F.col("cum") >= F.ceil(F.col("total") / 2), F.col("lag"))).alias("median_lag"),
+        F.coalesce(F.sum(F.when(F.col("lag") > 86400, F.col("n"))), F.lit(0)).cast("bigint").alias("over_one_day"),
     )
 
 

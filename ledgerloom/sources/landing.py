@@ -5,10 +5,9 @@ Spark's ``binaryFile`` source gives (with ``modificationTime`` renamed).  The
 extract tables hold such listings, and :func:`read_landed_files` reads the same
 shape from a folder of real files.
 
-Cutting works on the listing: each file's bytes are first split into chunks
-of a bounded number of records and then into records, so no generated row
-ever carries a whole file and no array grows beyond one chunk.  Everything is
-built-in expressions; record numbers are exact 0-based file positions and do
+Cutting works on the listing, in the task that reads each file: the file's
+bytes are viewed as fixed-size Arrow records without copying and handed back
+in bounded batches.  Record numbers are exact 0-based file positions and do
 not depend on how the work is split.
 """
 
@@ -18,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from . import arrow_cut
+
 FILE_COLUMNS = ("path", "modified", "length", "content")
 
 LISTING_SCHEMA = T.StructType(
@@ -29,8 +30,8 @@ LISTING_SCHEMA = T.StructType(
     ]
 )
 
-# Records per chunk when cutting: a chunk of 24-byte records is ~96 KB.
-DEFAULT_CHUNK_RECORDS = 4096
+# Records per Arrow batch handed back to Spark when cutting files.
+DEFAULT_BATCH_RECORDS = 65536
 
 
 def read_landed_files(spark: SparkSession, location: str, pattern: str | None = None) -> DataFrame:
@@ -99,39 +100,23 @@ def cut_records(
     files: DataFrame,
     record_length: int,
     keep: tuple[str, ...] = (),
-    chunk_records: int = DEFAULT_CHUNK_RECORDS,
+    batch_records: int = DEFAULT_BATCH_RECORDS,
 ) -> DataFrame:
     """Cut accepted files into ``(file, record_no, record, *keep)`` rows.
 
     Files whose length is not a multiple of ``record_length`` and empty files
-    yield nothing; report them with :func:`rejected_files`.
+    yield nothing; report them with :func:`rejected_files`.  Each file is cut
+    where it is read, as zero-copy Arrow slices of at most ``batch_records``
+    records; the decoding that follows is built-in expressions again.
     """
-    chunk_bytes = record_length * chunk_records
-    size = F.octet_length("content")
-    chunks = accepted_files(files, record_length).select(
-        F.col("path").alias("file"),
-        *[F.col(c) for c in keep],
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.ceil(size / F.lit(chunk_bytes)).cast("int") - 1),
-                lambda c: F.substring(F.col("content"), c * chunk_bytes + 1, chunk_bytes),
-            )
-        ).alias("chunk_no", "chunk"),
-    )
-    records = chunks.select(
-        "file",
-        *keep,
-        "chunk_no",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), (F.octet_length("chunk") / F.lit(record_length)).cast("int") - 1),
-                lambda i: F.substring(F.col("chunk"), i * record_length + 1, record_length),
-            )
-        ).alias("pos", "record"),
-    )
-    return records.select(
-        "file",
-        (F.col("chunk_no").cast("bigint") * chunk_records + F.col("pos")).alias("record_no"),
-        "record",
-        *keep,
+    arrow_cut.ship_by_value()
+    listing = accepted_files(files, record_length).select("path", "content", *keep)
+    out_schema = T.StructType(
+        [
+            T.StructField("file", T.StringType(), False),
+            T.StructField("record_no", T.LongType(), False),
+            T.StructField("record", T.BinaryType(), False),
+            *[listing.schema[name] for name in keep],
+        ]
     )
+    return listing.mapInArrow(arrow_cut.cutter(record_length, tuple(keep), batch_records), out_schema)

@@ -32,9 +32,9 @@ def expected_records():
     return out
 
 
-@pytest.mark.parametrize("chunk_records", [1, 2, 3, 5, 4096])
-def test_records_do_not_depend_on_split(spark, chunk_records):
-    got = cut_records(listing(spark, FILES), 24, chunk_records=chunk_records).collect()
+@pytest.mark.parametrize("batch_records", [1, 2, 3, 5, 65536])
+def test_records_do_not_depend_on_split(spark, batch_records):
+    got = cut_records(listing(spark, FILES).repartition(3), 24, batch_records=batch_records).collect()
     assert {(r.file, r.record_no, bytes(r.record)) for r in got} == expected_records()
     assert len(got) == 10
 
@@ -48,6 +48,6 @@ def test_audit_and_rejects(spark):
     assert rejected == {"/landing/t/ebcdic/RAGGED.dat", "/landing/t/ebcdic/CUT.dat"}
 
 
-def test_cutting_reads_no_python(spark):
+def test_cutting_needs_no_shuffle(spark):
     plan = cut_records(listing(spark, FILES), 24)._jdf.queryExecution().executedPlan().toString()
-    assert "EvalPython" not in plan and "Exchange" not in plan
+    assert "Exchange" not in plan and "MapInArrow" in plan
