@@ -34,9 +34,10 @@ def fit_number(value: Column, int_digits: int, scale: int = 0, signed: bool = Tr
     text = F.trim(value)
     valid = text.rlike(NUMBER_TEXT)
     negative = text.startswith("-") | text.endswith("-")
-    body = F.regexp_replace(text, "-", "")
-    int_part = F.regexp_extract(body, r"^([0-9]*)", 1)
-    frac_part = F.regexp_extract(body, r"\.([0-9]*)$", 1)
+    body = F.translate(text, "-", "")
+    has_point = F.instr(body, ".") > 0
+    int_part = F.substring_index(body, ".", 1)
+    frac_part = F.when(has_point, F.substring_index(body, ".", -1)).otherwise(F.lit(""))
     # Zero-fill on the left, then keep the low digits: high digits are dropped.
     kept_int = F.right(F.concat(F.lit("0" * int_digits), int_part), F.lit(int_digits))
     digits = kept_int

@@ -196,8 +196,10 @@ def rebuild_ebcdic_extract(spark: SparkSession, tables: str) -> DataFrame:
         "record_no",
         "record",
     )
-    write_extract(out, folder, 24, "overwrite", target_col="target_path", order_col="record_no")
-    return out
+    out.write.mode("overwrite").parquet(f"{folder}_table")
+    written = spark.read.parquet(f"{folder}_table")
+    write_extract(written, folder, 24, "overwrite", target_col="target_path", order_col="record_no")
+    return written
 
 
 def transaction_records(spark: SparkSession, tables: str) -> DataFrame:

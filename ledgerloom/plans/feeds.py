@@ -312,10 +312,12 @@ def rebuild_feeds(files: DataFrame) -> DataFrame:
 
 def feed_writer(spark: SparkSession, tables: str) -> DataFrame:
     """Rebuild each feed with exactly one header as a balanced extract, one file per feed."""
-    rebuilt = rebuild_feeds(landed(spark, tables, FEED))
+    folder = run_folder(spark, "feed_rebuilt")
+    rebuild_feeds(landed(spark, tables, FEED)).write.mode("overwrite").parquet(f"{folder}_table")
+    rebuilt = spark.read.parquet(f"{folder}_table")
     write_extract(
         rebuilt.withColumn("target", F.regexp_replace("file", "^/+", "")),
-        run_folder(spark, "feed_rebuilt"),
+        folder,
         80,
         "overwrite",
         target_col="target",

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from ..functions.conform import fit_integer, fit_number, fit_text
 from ..functions.fields import display_bytes, packed_bytes, text_bytes
 from ..layouts import ledger_layout, trxn_layout
-from ..operators.decode import layout_columns
+from ..operators.decode import computed_once, layout_columns
 from ..operators.ranking import positions_within
 from ..sources.extracts import read_extract_folder, write_extract
 from ..sources.landing import cut_records
@@ -34,16 +34,27 @@ def ledger_calls(spark: SparkSession, tables: str) -> DataFrame:
     return source_table(spark, tables, LEDGER_POSTINGS)
 
 
+def ledger_number_values(prefix: str = "") -> dict[str, Column]:
+    """The numeric arguments of ledger writer calls as the numbers the record stores.
+
+    The arguments are read from columns named ``prefix`` + argument name.
+    """
+
+    def arg(name: str) -> Column:
+        return F.col(prefix + name)
+
+    return {
+        "acct_id": fit_integer(arg("acct_id"), 12),
+        "trxn_amt": fit_number(arg("trxn_amt"), 7, 2),
+        "trxn_date": fit_integer(arg("trxn_date"), 8).cast("int"),
+        "trxn_time": fit_integer(arg("trxn_time"), 6).cast("int"),
+        "post_date": fit_integer(arg("post_date"), 8).cast("int"),
+        "post_time": fit_integer(arg("post_time"), 6).cast("int"),
+    }
+
+
 def ledger_number_columns() -> list[Column]:
-    """The numeric arguments of ledger writer calls as the numbers the record stores."""
-    return [
-        fit_integer(F.col("acct_id"), 12).alias("acct_id"),
-        fit_number(F.col("trxn_amt"), 7, 2).alias("trxn_amt"),
-        fit_integer(F.col("trxn_date"), 8).cast("int").alias("trxn_date"),
-        fit_integer(F.col("trxn_time"), 6).cast("int").alias("trxn_time"),
-        fit_integer(F.col("post_date"), 8).cast("int").alias("post_date"),
-        fit_integer(F.col("post_time"), 6).cast("int").alias("post_time"),
-    ]
+    return [value.alias(name) for name, value in ledger_number_values().items()]
 
 
 def ledger_text_columns() -> list[Column]:
@@ -87,7 +98,12 @@ def ledger_record_bytes(c: dict[str, Column], encoding: str) -> Column:
 
 def ledger_writes(calls: DataFrame, encoding: str = "ebcdic") -> tuple[DataFrame, DataFrame]:
     """(records, rejected): one record per call whose numbers read; the rest with reasons."""
-    joined = calls.select("call_seq", "target_file", *ledger_number_columns(), *ledger_text_columns())
+    # Numbers are conformed once, behind a generator boundary, so the filter
+    # on their validity does not parse every argument a second time.
+    args = calls.select(
+        "call_seq", "target_file", *ledger_text_columns(), *[F.col(n).alias(f"arg_{n}") for n in NUMERIC_ARGS]
+    )
+    joined = computed_once(args, **ledger_number_values("arg_")).drop(*[f"arg_{n}" for n in NUMERIC_ARGS])
     bad = F.array_compact(F.array(*[F.when(F.col(n).isNull(), F.lit(f"{n} is not a number")) for n in NUMERIC_ARGS]))
     checked = joined.withColumn("problems", bad)
     values = {name: F.col(name) for name in [i.name for i in ledger_layout().children]}
@@ -114,16 +130,7 @@ def ledger_writer_replay(spark: SparkSession, tables: str) -> DataFrame:
     folder = run_folder(spark, "ledger_replay")
     rejected.write.mode("overwrite").parquet(f"{folder}_rejected")
     placed = positions_within(records, ["target_file"], "call_seq", out="record_no")
-    out = placed.select("target_file", "record_no", "call_seq", "record")
-    write_extract(
-        out.withColumn("target", F.regexp_replace("target_file", "^/+", "")),
-        folder,
-        77,
-        "append",
-        target_col="target",
-        order_col="record_no",
-    )
-    return out
+    return publish_with_extract(placed.select("target_file", "record_no", "call_seq", "record"), folder, 77, "append")
 
 
 def extract_append(spark: SparkSession, tables: str) -> DataFrame:
@@ -158,15 +165,21 @@ def trxn_writer_replay(spark: SparkSession, tables: str) -> DataFrame:
     is still spread over many tasks.
     """
     calls = source_table(spark, tables, TRXN_POSTINGS)
-    conformed = calls.select(
-        "call_seq",
-        "target_file",
-        is_append(F.col("write_mode")).alias("append"),
-        fit_integer(F.col("trxn_id"), 9).cast("int").alias("trxn_id"),
-        fit_text(F.col("trxn_dt"), 8).alias("trxn_dt"),
-        fit_text(F.col("trxn_tm"), 6).alias("trxn_tm"),
-        fit_number(F.col("trxn_amnt"), 7, 2).alias("trxn_amnt"),
-    )
+    # Numbers are conformed once, behind a generator boundary, so the filters
+    # below test finished values.
+    conformed = computed_once(
+        calls.select(
+            "call_seq",
+            "target_file",
+            is_append(F.col("write_mode")).alias("append"),
+            fit_text(F.col("trxn_dt"), 8).alias("trxn_dt"),
+            fit_text(F.col("trxn_tm"), 6).alias("trxn_tm"),
+            F.col("trxn_id").alias("arg_trxn_id"),
+            F.col("trxn_amnt").alias("arg_trxn_amnt"),
+        ),
+        trxn_id=fit_integer(F.col("arg_trxn_id"), 9).cast("int"),
+        trxn_amnt=fit_number(F.col("arg_trxn_amnt"), 7, 2),
+    ).drop("arg_trxn_id", "arg_trxn_amnt")
     problems = F.array_compact(
         F.array(
             F.when(F.col("trxn_amnt").isNull(), F.lit("trxn_amnt is not a number")),
@@ -195,14 +208,25 @@ def trxn_writer_replay(spark: SparkSession, tables: str) -> DataFrame:
     placed = positions_within(
         surviving.select("target_file", "call_seq", record.alias("record")), ["target_file"], "call_seq", out="record_no"
     )
+    final = placed.select("target_file", "record_no", *layout_columns(layout, F.col("record"), "ascii"), "record")
+    return publish_with_extract(final, folder, 24, "overwrite")
+
+
+def publish_with_extract(table: DataFrame, folder: str, record_length: int, mode: str) -> DataFrame:
+    """Write ``table`` once as Parquet, then its records as one extract file per target.
+
+    The extract files and the returned table are both read from the written
+    Parquet, so the job's plan runs once and its lineage ends there.
+    """
+    spark = table.sparkSession
+    table.write.mode("overwrite").parquet(f"{folder}_table")
+    written = spark.read.parquet(f"{folder}_table")
     write_extract(
-        placed.withColumn("target", F.regexp_replace("target_file", "^/+", "")),
+        written.withColumn("target", F.regexp_replace("target_file", "^/+", "")),
         folder,
-        24,
-        "overwrite",
+        record_length,
+        mode,
         target_col="target",
         order_col="record_no",
     )
-    return placed.select(
-        "target_file", "record_no", *layout_columns(layout, F.col("record"), "ascii"), "record"
-    )
+    return written

@@ -96,6 +96,22 @@ def accepted_files(files: DataFrame, record_length: int) -> DataFrame:
     return files.where((F.col("length") > 0) & (F.col("length") % record_length == 0))
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Give a listing at least one partition per core before files are cut.
+
+    A large landing area is read as many partitions already and is returned
+    as it is; only a listing that arrives in fewer partitions than the
+    session's parallelism (a few files, or a table stored as one row group)
+    is redistributed by path, which moves at most that small input.
+    """
+    if files.isStreaming:
+        return files
+    parallelism = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= parallelism:
+        return files
+    return files.repartition(parallelism, "path")
+
+
 def cut_records(
     files: DataFrame,
     record_length: int,
@@ -110,7 +126,7 @@ def cut_records(
     records; the decoding that follows is built-in expressions again.
     """
     arrow_cut.ship_by_value()
-    listing = accepted_files(files, record_length).select("path", "content", *keep)
+    listing = spread_files(accepted_files(files, record_length).select("path", "content", *keep))
     out_schema = T.StructType(
         [
             T.StructField("file", T.StringType(), False),
