@@ -181,7 +181,6 @@ def top_merchants_per_day(spark: SparkSession, tables: str, k: int = 3) -> DataF
         ["transaction_date"],
         [F.col("transaction_count").desc(), F.col("merchant_id").asc()],
         k,
-        salt_on=["merchant_id"],
     )
     return ranked.select("transaction_date", F.col("rank").cast("int"), "merchant_id", "transaction_count")
 

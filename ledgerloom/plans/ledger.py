@@ -129,7 +129,6 @@ def top_accounts_by_volume(spark: SparkSession, tables: str, k: int = 10) -> Dat
         ["currency_code"],
         [F.col("transactions").desc(), F.col("acct_id").asc()],
         k,
-        salt_on=["acct_id"],
     )
     return ranked.select("currency_code", F.col("rank").cast("int"), "acct_id", "transactions", "gross")
 
