@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..copybook import Group, Item, Layout
+from ..copybook import Item, Layout
 from ..functions.codepage import bytes_to_text, bytes_to_text_by_flag, codec_name, is_latin1
 from ..functions.fields import DIGIT_ZONE, binary_value, display_from_bytes, display_value, packed_value
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.conform import fit_integer, fit_number, fit_text
 from ..functions.fields import display_bytes, packed_bytes, text_bytes
