@@ -226,12 +226,18 @@ def active_customer_daily_counts(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def approx_distinct_cards_per_merchant_day(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct cards per merchant and date (HyperLogLog++, mergeable)."""
+def approx_distinct_cards_per_merchant_day(spark: SparkSession, tables: str, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct cards per merchant and date.
+
+    Uses mergeable HyperLogLog sketches that stay sparse while a group is
+    small: most (date, merchant) groups hold a few cards, and a fixed-size
+    register array per group would dominate memory.  With ``lg_config_k`` 14
+    the relative standard error is about 0.8%.
+    """
     rows = cards(spark, tables).select(card_date(F.col("date")).alias("transaction_date"), "merchant_id", "card_id")
     return rows.groupBy("transaction_date", "merchant_id").agg(
         F.count(F.lit(1)).alias("transactions"),
-        F.approx_count_distinct("card_id", rsd).cast("double").alias("approx_cards"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("card_id", lg_config_k)), F.lit(0)).cast("double").alias("approx_cards"),
     )
 
 
