@@ -18,7 +18,7 @@ from ..copybook import Layout
 from ..functions.dates import is_hhmmss, utc_date, yyyymmdd_to_date
 from ..functions.fields import hex_upper, packed_value
 from ..layouts import custmast_layout, trxn_layout
-from ..operators.decode import layout_columns
+from ..operators.decode import computed_once, layout_columns
 from ..operators.encode import encode_records
 from ..operators.transcode import transcode_records
 from ..sources.extracts import read_extract, write_extract
@@ -158,9 +158,10 @@ def trxn_invalid_records(spark: SparkSession, tables: str) -> DataFrame:
             F.when(~is_hhmmss(F.col("trxn_tm")) | F.col("trxn_tm").isNull(), F.lit("bad_time")),
         )
     )
-    out = typed.select("file", "record_no", F.hex("record").alias("record_hex"), problems.alias("problems")).where(
-        F.size("problems") > 0
-    )
+    # The problem list reads every field; it is worked out once per record,
+    # behind a generator, so the filter below tests the finished list.
+    checked = computed_once(typed, problems=problems)
+    out = checked.select("file", "record_no", F.hex("record").alias("record_hex"), "problems").where(F.size("problems") > 0)
     folder = run_folder(spark, "trxn_quarantine")
     out.write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)

@@ -186,7 +186,9 @@ def ledger_invalid_records(spark: SparkSession, tables: str) -> DataFrame:
             F.when(F.col("post_ts") < F.col("trxn_ts"), F.lit("post_before_trxn")),
         )
     )
-    out = timed.select("file", "record_no", "trxn_id", problems.alias("problems")).where(F.size("problems") > 0)
+    # Worked out once per record, behind a generator, so the filter tests the
+    # finished list instead of re-decoding the fields it reads.
+    out = computed_once(timed, problems=problems).select("file", "record_no", "trxn_id", "problems").where(F.size("problems") > 0)
     folder = run_folder(spark, "ledger_quarantine")
     out.write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)
