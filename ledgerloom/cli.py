@@ -7,7 +7,8 @@ The copybook gives the layout and, unless ``--record-length`` overrides it,
 the record length; a longer record length skips trailing padding and a
 shorter one is an error.  ``EBCDIC`` means code page 037.  Files that are not
 a whole number of records are listed in ``<output>_rejected`` and not loaded.
-A rerun replaces the output.
+A rerun replaces the output.  Each file is read in record-aligned byte ranges
+by many tasks, so one very large file does not land on a single core.
 """
 
 from __future__ import annotations
@@ -19,9 +20,8 @@ from pyspark.sql import SparkSession
 
 from .copybook import CopybookError, parse_copybook
 from .functions.codepage import codec_name
-from .plans.extracts import convert_extract
+from .plans.extracts import convert_folder
 from .sources.extracts import resolve_record_length
-from .sources.landing import read_landed_files
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -46,8 +46,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         print(f"error: {exc}", file=sys.stderr)
         return 2
     session = spark or SparkSession.builder.appName("extract-to-parquet").getOrCreate()
-    files = read_landed_files(session, args.input)
-    convert_extract(files, layout, args.output, encoding, length)
+    convert_folder(session, args.input, layout, args.output, encoding, length)
     print(f"wrote {args.output} ({length}-byte records); rejected files listed in {args.output}_rejected")
     return 0
 

@@ -21,8 +21,8 @@ from ..layouts import custmast_layout, trxn_layout
 from ..operators.decode import computed_once, layout_columns
 from ..operators.encode import encode_records
 from ..operators.transcode import transcode_records
-from ..sources.extracts import read_extract, write_extract
-from ..sources.landing import FILE_COLUMNS, cut_records, file_length_audit, is_ebcdic_path, rejected_files
+from ..sources.extracts import encoding_flag, read_extract, read_fixed_length, resolve_record_length, write_extract
+from ..sources.landing import FILE_COLUMNS, cut_records, file_length_audit, is_ebcdic_path, read_landed_files, rejected_files
 from ..workspace import run_folder, source_table
 
 log = logging.getLogger("ledgerloom")
@@ -70,6 +70,30 @@ def convert_extract(
     return spark.read.parquet(output)
 
 
+def convert_folder(
+    spark: SparkSession,
+    folder: str,
+    layout: Layout,
+    output: str,
+    encoding: str | None = None,
+    record_length: int | None = None,
+    split_bytes: int | None = None,
+) -> DataFrame:
+    """A folder of extract files to one typed Parquet table, replacing earlier output.
+
+    Files are read in record-aligned byte ranges, so a very large file is
+    decoded by many tasks.  Files that are not a whole number of records are
+    listed in ``<output>_rejected``.  ``encoding`` None reads it from each
+    file's folder name.
+    """
+    length = resolve_record_length(layout, record_length)
+    raw = read_fixed_length(spark, folder, length, split_bytes)
+    decoded = raw.select("file", "record_no", *layout_columns(layout, F.col("record"), encoding_flag(encoding)))
+    decoded.write.mode("overwrite").parquet(output)
+    publish_rejects(read_landed_files(spark, folder).select("path", "length"), length, f"{output}_rejected")
+    return spark.read.parquet(output)
+
+
 # ------------------------------------------------------------ raw records ---
 
 

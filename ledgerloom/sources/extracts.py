@@ -8,6 +8,7 @@ encoded records as an extract folder through the ``fixedlength`` sink, and
 
 from __future__ import annotations
 
+import json
 import uuid
 from datetime import datetime, timezone
 
@@ -85,6 +86,30 @@ def write_extract(
     )
 
 
+def read_fixed_length(
+    spark: SparkSession,
+    location: str | list[str],
+    record_length: int,
+    split_bytes: int | None = None,
+) -> DataFrame:
+    """``(file, record_no, record)`` of every file under ``location``, read in byte ranges.
+
+    Each file is split into record-aligned ranges of about ``split_bytes``
+    (128 MB by default) read by separate tasks, so one very large file is
+    read in parallel.  Files that are not a whole number of records are
+    skipped; audit lengths with :func:`ledgerloom.sources.landing.file_length_audit`
+    over :func:`ledgerloom.sources.landing.read_landed_files`, which reads
+    only the listing columns when content is not selected.
+    """
+    extract_sink.register(spark)
+    reader = spark.read.format("fixedlength").option("record_length", str(record_length))
+    if split_bytes:
+        reader = reader.option("split_bytes", str(split_bytes))
+    if isinstance(location, str):
+        return reader.option("path", location).load()
+    return reader.option("files", json.dumps([extract_sink._local(p) for p in location])).load()
+
+
 def read_extract_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files an extract folder currently holds, as a landed-file table."""
     files = extract_sink.live_files(folder)

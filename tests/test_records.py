@@ -51,3 +51,17 @@ def test_audit_and_rejects(spark):
 def test_cutting_needs_no_shuffle(spark):
     plan = cut_records(listing(spark, FILES), 24)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "MapInArrow" in plan
+
+
+@pytest.mark.parametrize("split_bytes", [24, 48, 100, 1 << 20])
+def test_byte_range_reader_matches_cutting(spark, tmp_path, split_bytes):
+    from ledgerloom.sources.extracts import read_fixed_length
+
+    for path, content in FILES:
+        target = tmp_path / path.lstrip("/")
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(content)
+    got = read_fixed_length(spark, str(tmp_path), 24, split_bytes=split_bytes).collect()
+    base = str(tmp_path)
+    assert {(r.file[len(base):], r.record_no, bytes(r.record)) for r in got} == expected_records()
+    assert len(got) == 10
