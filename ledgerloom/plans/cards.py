@@ -260,7 +260,7 @@ def approx_top_merchants(spark: SparkSession, tables: str, min_share: float = 0.
     )
 
 
-# ---------------------------------------------------------- reference SQL ---
+# ---------------------------------------------------- expected-result SQL ---
 # What each job returns, stated as plain SQL over the source tables (DuckDB
 # dialect), for tests to compare the Spark jobs with.
 

@@ -1,4 +1,4 @@
-"""Customer and card jobs against their reference SQL, run by DuckDB on the same tables."""
+"""Customer and card jobs against their expected-result SQL, run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ def duck(tables: str, sql: str):
 
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, name, job, sql):
+def test_job_matches_result_sql(spark, data_root, name, job, sql):
     tables = os.path.join(data_root, name)
     if not os.path.isdir(tables):
         pytest.skip(f"no {name} tables")
