@@ -47,7 +47,8 @@ def read_listing_stream(spark: SparkSession, landing: str, files_per_batch: int
 
 def read_binary_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw extract files arriving in ``landing`` (any depth), as listings."""
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(landing).select(

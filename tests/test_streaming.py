@@ -109,3 +109,27 @@ def test_windowed_counts_close_by_watermark(spark, tmp_path):
     out = {(str(r.window_start), r.merchant_id): r.transaction_count for r in spark.read.parquet(f"{root}/windows").collect()}
     assert out[("2025-03-01 10:00:00", "M1")] == 10
     assert ("2025-03-03 12:00:00", "M1") in out
+
+
+def test_ingest_from_raw_files_arriving_in_a_folder(spark, tmp_path):
+    root = tmp_path / "raw"
+    records = {
+        "a/ONE.dat": bytes.fromhex("000000001F") + "20250101120000".encode("cp037") + bytes.fromhex("000000150C"),
+        "b/TWO.dat": bytes.fromhex("000000002F") + "20250102130000".encode("cp037") + bytes.fromhex("000000250D"),
+        "b/BAD.dat": b"\x00" * 25,
+    }
+    out = str(tmp_path / "out")
+
+    def run():
+        listings = jobs.read_binary_stream(spark, str(root))
+        for q in jobs.ingest_extracts(listings, trxn_layout(), out, str(tmp_path / "rej"), str(tmp_path / "ck")):
+            q.awaitTermination()
+
+    for rel, content in records.items():
+        target = root / "ebcdic" / rel
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(content)
+        run()
+    got = sorted((r.file.rsplit("/", 1)[-1], r.trxn_id, str(r.trxn_amnt)) for r in spark.read.parquet(out).collect())
+    assert got == [("ONE.dat", 1, "1.50"), ("TWO.dat", 2, "-2.50")]
+    assert [r.file.rsplit("/", 1)[-1] for r in spark.read.parquet(str(tmp_path / "rej")).collect()] == ["BAD.dat"]
