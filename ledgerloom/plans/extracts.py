@@ -19,7 +19,7 @@ from ..functions.dates import is_hhmmss, utc_date, yyyymmdd_to_date
 from ..functions.fields import hex_upper, packed_value
 from ..layouts import custmast_layout, trxn_layout
 from ..operators.decode import computed_once, layout_columns
-from ..operators.encode import encode_records
+from ..operators.encode import encode_records, record_bytes
 from ..operators.transcode import transcode_records
 from ..sources.extracts import encoding_flag, read_extract, read_fixed_length, resolve_record_length, write_extract
 from ..sources.landing import FILE_COLUMNS, cut_records, file_length_audit, is_ebcdic_path, read_landed_files, rejected_files
@@ -244,6 +244,30 @@ def transaction_records(spark: SparkSession, tables: str) -> DataFrame:
     return encode_records(usable, layout, "ebcdic")
 
 
+def extract_roundtrip_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Per simple-transaction file: how many records re-encode to their original bytes.
+
+    Every record is decoded and packed again in its file's encoding.  Records
+    whose numbers do not read cannot be re-encoded and count as unreadable;
+    the rest either reproduce their bytes exactly or differ (a non-preferred
+    sign nibble, negative zero, bytes a text field cannot hold).  A file that
+    is not a whole number of records is not audited.
+    """
+    layout = trxn_layout()
+    raw = cut_records(landed(spark, tables, TRXN), 24)
+    ebcdic = is_ebcdic_path(F.col("file"))
+    typed = raw.select("file", "record", ebcdic.alias("ebcdic"), *layout_columns(layout, F.col("record"), ebcdic))
+    readable = F.col("trxn_id").isNotNull() & F.col("trxn_amnt").isNotNull()
+    again = F.when(F.col("ebcdic"), record_bytes(layout, "ebcdic")).otherwise(record_bytes(layout, "ascii"))
+    checked = typed.select("file", readable.alias("readable"), F.when(readable, again == F.col("record")).alias("same"))
+    return checked.groupBy("file").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("same")).alias("reproduced"),
+        F.count_if(F.col("readable") & ~F.col("same")).alias("differing"),
+        F.count_if(~F.col("readable")).alias("unreadable"),
+    )
+
+
 # --------------------------------------------------------- customer master ---
 
 

@@ -86,3 +86,27 @@ def test_counted_arrays_count_codes(spark, tables):
     got = Counter(len(r.codes) if r.codes is not None else -1 for r in feeds.counted_arrays(spark, tables).collect())
     want = Counter(min(r["txn_count"], 5) if r["txn_count"] is not None else -1 for r in recs if r["rec_type"] == "D")
     assert got == want
+
+
+def test_roundtrip_audit(spark, tables):
+    want = {}
+    for r in bruteforce.trxn_rows(tables):
+        enc = bruteforce.encoding_of(r["file"])
+        w = want.setdefault(r["file"], [0, 0, 0, 0])
+        w[0] += 1
+        if r["trxn_id"] is None or r["trxn_amnt"] is None:
+            w[3] += 1
+            continue
+        cents = int(r["trxn_amnt"] * 100)
+        again = (
+            bytes.fromhex(f"{r['trxn_id']:09d}F")
+            + r["trxn_dt"].ljust(8).encode(enc)
+            + r["trxn_tm"].ljust(6).encode(enc)
+            + bytes.fromhex(f"{abs(cents):09d}" + ("D" if cents < 0 else "C"))
+        )
+        if again == r["record"]:
+            w[1] += 1
+        else:
+            w[2] += 1
+    got = {r.file: [r.records, r.reproduced, r.differing, r.unreadable] for r in extracts.extract_roundtrip_audit(spark, tables).collect()}
+    assert got == want
