@@ -44,8 +44,8 @@ def codec_name(encoding: str) -> str:
     decoded = bytes(range(256)).decode(name, errors="replace")
     if len(decoded) != 256 or "�" in decoded:
         raise ValueError(f"encoding {encoding!r} is not a single-byte code page")
-    if sorted(ord(c) for c in decoded) != list(range(256)):
-        raise ValueError(f"encoding {encoding!r} does not map bytes onto Latin-1 characters")
+    if len(set(decoded)) != 256:
+        raise ValueError(f"encoding {encoding!r} maps two bytes to the same character")
     return name
 
 

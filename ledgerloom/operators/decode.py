@@ -21,7 +21,7 @@ from ..functions.codepage import bytes_to_text, bytes_to_text_by_flag, codec_nam
 from ..functions.fields import DIGIT_ZONE, binary_value, display_from_bytes, display_value, packed_value
 
 # EBCDIC code pages whose digits are the bytes F0-F9.
-EBCDIC_DIGIT_ZONE_CODECS = {"cp037", "cp273", "cp500", "cp1140", "cp875", "cp1026"}
+EBCDIC_DIGIT_ZONE_CODECS = {"cp037", "cp273", "cp500", "cp1026", "cp1140"}
 
 
 class RecordCodec:

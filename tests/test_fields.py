@@ -121,3 +121,19 @@ def test_text_is_cut_padded_and_null_is_spaces(spark):
     assert bytes(one(spark, "ABCDEFGHIJKL", T.StringType(), lambda c: text_bytes(c, 10, "ebcdic"))) == "ABCDEFGHIJ".encode("cp037")
     assert bytes(one(spark, "ÄÖ", T.StringType(), lambda c: text_bytes(c, 4, "ebcdic"))) == "ÄÖ  ".encode("cp037")
     assert bytes(one(spark, None, T.StringType(), lambda c: text_bytes(c, 3, "ebcdic"))) == b"\x40\x40\x40"
+
+
+@pytest.mark.parametrize("codepage", ["cp500", "cp273", "cp1140"])
+def test_other_ebcdic_code_pages(spark, codepage):
+    raw = bytes(range(256))
+    assert one(spark, raw, T.BinaryType(), lambda c: bytes_to_text(c, codepage)) == raw.decode(codepage)
+    back = one(spark, raw, T.BinaryType(), lambda c: text_to_bytes(bytes_to_text(c, codepage), codepage))
+    assert bytes(back) == raw
+
+
+@pytest.mark.parametrize("name", ["utf-8", "utf-16", "no-such-codepage"])
+def test_unsuitable_encodings_are_rejected(name):
+    from ledgerloom.functions.codepage import codec_name
+
+    with pytest.raises(ValueError):
+        codec_name(name)
