@@ -303,6 +303,36 @@ def custmast_encoded(spark: SparkSession, tables: str) -> DataFrame:
     return encode_records(custmast_records(spark, tables), custmast_layout(), "ebcdic")
 
 
+def customer_master_latest(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per customer id: the most recently landed record's values and how often the id came.
+
+    The latest record is the one from the last-modified file (ties by path,
+    then the later position in the file).  ``max_by`` is aggregated map-side,
+    so an id repeated across many files never gathers in one task.
+    """
+    typed = read_extract(landed(spark, tables, CUSTMAST), custmast_layout(), keep=("modified",))
+    order = F.struct("modified", "file", "record_no")
+    values = F.struct("cust_nm", "cust_dob", "cust_phone_numbers", "cust_income", "file")
+    latest = (
+        typed.groupBy("cust_id")
+        .agg(
+            F.max_by(values, order).alias("v"),
+            F.count(F.lit(1)).alias("records"),
+            F.countDistinct("file").alias("files"),
+        )
+    )
+    return latest.select(
+        "cust_id",
+        F.col("v.cust_nm").alias("cust_nm"),
+        F.col("v.cust_dob").alias("cust_dob"),
+        F.col("v.cust_phone_numbers").alias("cust_phone_numbers"),
+        F.col("v.cust_income").alias("cust_income"),
+        F.col("v.file").alias("latest_file"),
+        "records",
+        "files",
+    )
+
+
 def customer_income_by_birth_decade(spark: SparkSession, tables: str) -> DataFrame:
     """Customer master records, customers and income per birth decade."""
     typed = custmast_records(spark, tables)

@@ -110,3 +110,18 @@ def test_roundtrip_audit(spark, tables):
             w[2] += 1
     got = {r.file: [r.records, r.reproduced, r.differing, r.unreadable] for r in extracts.extract_roundtrip_audit(spark, tables).collect()}
     assert got == want
+
+
+def test_customer_master_latest(spark, tables):
+    modified = {f["path"]: f["modified"] for f in bruteforce.rows(tables, "custmast_extract", ["path", "modified"])}
+    groups = {}
+    for r in bruteforce.custmast_rows(tables):
+        groups.setdefault(r["cust_id"], []).append(r)
+    got = {r.cust_id: r for r in extracts.customer_master_latest(spark, tables).collect()}
+    assert set(got) == set(groups)
+    for cid, recs in groups.items():
+        last = max(recs, key=lambda r: (modified[r["file"]], r["file"], r["record_no"]))
+        g = got[cid]
+        assert (g.records, g.files, g.latest_file) == (len(recs), len({r["file"] for r in recs}), last["file"])
+        assert (g.cust_nm.cust_fst_nm, g.cust_dob, g.cust_income) == (last["cust_fst_nm"], last["cust_dob"], last["cust_income"])
+        assert [p.cust_phone_no for p in g.cust_phone_numbers] == last["phones"]
