@@ -65,10 +65,15 @@ DIGIT_ZONE = {"ebcdic": "F", "ascii": "3"}
 
 
 def display_from_bytes(raw: Column, size: int, zone: str, dtype: T.DataType, scale: int = 0) -> Column:
-    """PIC 9 display digits straight from the field's bytes, for one code page's digit zone."""
+    """PIC 9 display digits straight from the field's bytes, for one code page's digit zone.
+
+    One pattern check on the hex form; once it passes, every zone nibble is
+    the same letter or digit, so the digits are the hex with zones removed
+    (EBCDIC, zone F) or the bytes read as Latin-1 (ASCII, zone 3).
+    """
     hex_text = F.hex(raw)
     valid = hex_text.rlike(f"^({zone}[0-9]){{{size}}}$")
-    digits = F.regexp_replace(hex_text, f"{zone}([0-9])", "$1")
+    digits = F.translate(hex_text, zone, "") if zone == "F" else F.decode(raw, "ISO-8859-1")
     return F.when(valid, _with_point(digits, size, scale).try_cast(dtype))
 
 
