@@ -222,16 +222,20 @@ def feed_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     the report.
     """
     files = landed(spark, tables, FEED)
-    fields = feed_fields(files)
+    # Both outputs read the decoded records, so they are decoded once.
+    fields = feed_fields(files).persist(StorageLevel.MEMORY_AND_DISK)
     folder = run_folder(spark, "feed_reconciliation")
     report = reconcile(fields, files).select(
         "file", "feed_name", "bus_date", "headers", "details", "trailers", "others",
         "detail_total", F.col("trailer_count").cast("int"), "trailer_total", "issues",
     )
-    report.write.mode("overwrite").parquet(f"{folder}/report")
-    fields.where(~F.col("rec_type").isin("H", "D", "T")).select("file", "record_no", "rec_type").write.mode(
-        "overwrite"
-    ).parquet(f"{folder}/rejects")
+    try:
+        report.write.mode("overwrite").parquet(f"{folder}/report")
+        fields.where(~F.col("rec_type").isin("H", "D", "T")).select("file", "record_no", "rec_type").write.mode(
+            "overwrite"
+        ).parquet(f"{folder}/rejects")
+    finally:
+        fields.unpersist()
     return spark.read.parquet(f"{folder}/report")
 
 
