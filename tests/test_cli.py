@@ -24,6 +24,7 @@ def record(i, day="20250101", tm="120000", cents=12345):
 
 def test_converts_and_rejects_ragged_files(spark, tmp_path):
     root = str(tmp_path / "in")
+    # Extract files made up for the test; BAD.dat carries a stray newline byte.
     write_files(root, {"a/ONE.dat": record(1) + record(2), "b/TWO.dat": record(3), "b/BAD.dat": record(4) + b"\n"})
     cpy = tmp_path / "trxn.cpy"
     cpy.write_text(TRXN_COPYBOOK)

@@ -18,6 +18,7 @@ def record(i: int) -> bytes:
     return bytes.fromhex(f"{i:09d}F") + "20250101120000".encode("cp037") + bytes.fromhex(f"{i:09d}C")
 
 
+# Listing rows made up for the test; file 99 is deliberately ragged.
 def listing(spark, names):
     rows = []
     for n in names:

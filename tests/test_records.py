@@ -14,6 +14,7 @@ def listing(spark, files):
     return spark.createDataFrame(rows, LISTING_SCHEMA)
 
 
+# Landed files made up for the test, including a ragged and a cut one.
 FILES = [
     ("/landing/t/ebcdic/A.dat", bytes(range(24)) * 7),
     ("/landing/t/ebcdic/EMPTY.dat", b""),

@@ -113,6 +113,7 @@ def test_windowed_counts_close_by_watermark(spark, tmp_path):
 
 def test_ingest_from_raw_files_arriving_in_a_folder(spark, tmp_path):
     root = tmp_path / "raw"
+    # Files made up for the test; BAD.dat is one byte longer than a record.
     records = {
         "a/ONE.dat": bytes.fromhex("000000001F") + "20250101120000".encode("cp037") + bytes.fromhex("000000150C"),
         "b/TWO.dat": bytes.fromhex("000000002F") + "20250102130000".encode("cp037") + bytes.fromhex("000000250D"),
