@@ -290,6 +290,11 @@ SELECT {CARD_DATE_SQL} AS transaction_date, merchant_id, count(*) AS transaction
 FROM card_transactions GROUP BY 1, 2
 """
 
+CARD_ROWS_SQL = (
+    "SELECT id, date, client_id, card_id, amount, use_chip, merchant_id, merchant_city, merchant_state, zip, mcc, errors "
+    "FROM card_transactions"
+)
+
 TRANSACTION_DATE_SQL = f"SELECT id, date, {CARD_DATE_SQL} AS transaction_date FROM card_transactions"
 
 SPLIT_TIMESTAMPS_SQL = """
