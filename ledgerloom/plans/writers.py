@@ -229,3 +229,47 @@ def publish_with_extract(table: DataFrame, folder: str, record_length: int, mode
         order_col="record_no",
     )
     return written
+
+
+# ---------------------------------------------------- expected-result SQL ---
+# What the conform jobs return, as plain SQL over ledger_postings (DuckDB
+# dialect), for tests to compare the Spark jobs with.
+
+
+def _number_sql(arg: str, int_digits: int, scale: int, signed: bool) -> str:
+    text = f"trim({arg})"
+    body = f"replace({text}, '-', '')"
+    valid = (
+        f"regexp_full_match({text}, "
+        "'-?([0-9]+([.][0-9]*)?|[.][0-9]+)|([0-9]+([.][0-9]*)?|[.][0-9]+)-')"
+    )
+    whole = f"right(repeat('0', {int_digits}) || split_part({body}, '.', 1), {int_digits})"
+    digits = whole
+    if scale:
+        frac = f"CASE WHEN contains({body}, '.') THEN split_part({body}, '.', 2) ELSE '' END"
+        digits = f"{whole} || '.' || rpad(substr({frac}, 1, {scale}), {scale}, '0')"
+    sign = f"CASE WHEN {'true' if signed else 'false'} AND (starts_with({text}, '-') OR ends_with({text}, '-')) THEN '-' ELSE '' END"
+    dtype = f"DECIMAL({int_digits + scale}, {scale})" if scale else "BIGINT"
+    return f"CASE WHEN {valid} THEN CAST({sign} || {digits} AS {dtype}) END"
+
+
+CONFORM_NUMBERS_SQL = f"""
+SELECT call_seq,
+       {_number_sql("acct_id", 12, 0, False)} AS acct_id,
+       {_number_sql("trxn_amt", 7, 2, True)} AS trxn_amt,
+       CAST({_number_sql("trxn_date", 8, 0, False)} AS INTEGER) AS trxn_date,
+       CAST({_number_sql("trxn_time", 6, 0, False)} AS INTEGER) AS trxn_time,
+       CAST({_number_sql("post_date", 8, 0, False)} AS INTEGER) AS post_date,
+       CAST({_number_sql("post_time", 6, 0, False)} AS INTEGER) AS post_time
+FROM ledger_postings
+"""
+
+CONFORM_TEXT_SQL = """
+SELECT call_seq,
+       rpad(substr(trxn_id, 1, 10), 10, ' ') AS trxn_id,
+       rpad(substr(trxn_type, 1, 1), 1, ' ') AS trxn_type,
+       rpad(substr(currency_code, 1, 3), 3, ' ') AS currency_code,
+       rpad(substr(channel_code, 1, 3), 3, ' ') AS channel_code,
+       rpad(substr(trxn_desc, 1, 20), 20, ' ') AS trxn_desc
+FROM ledger_postings
+"""

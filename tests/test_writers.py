@@ -180,3 +180,16 @@ def test_one_file_per_target_in_order(spark, tmp_path):
 def test_fit_text_keeps_leading_spaces(spark):
     df = spark.createDataFrame([(" ab",), ("abcdefghijk",), (None,)], T.StructType([T.StructField("v", T.StringType())]))
     assert [r.x for r in df.select(fit_text(F.col("v"), 4).alias("x")).collect()] == [" ab ", "abcd", "    "]
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job, sql", [(writers.conform_numbers, writers.CONFORM_NUMBERS_SQL), (writers.conform_text, writers.CONFORM_TEXT_SQL)])
+def test_conform_matches_result_sql(spark, data_root, name, job, sql):
+    import duckdb
+
+    tables = os.path.join(data_root, name)
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {name} tables")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW ledger_postings AS SELECT * FROM read_parquet('{os.path.join(tables, 'ledger_postings.parquet')}')")
+    assert Counter(tuple(r) for r in job(spark, tables).collect()) == Counter(con.sql(sql).fetchall())
