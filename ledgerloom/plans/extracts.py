@@ -377,3 +377,22 @@ def duplicate_extract_files(spark: SparkSession, tables: str) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     return listings.join(groups, content_key).select("file", "length", "original", "copies")
+
+
+# ---------------------------------------------------- expected-result SQL ---
+# What the listing-level jobs return, as plain SQL over the extract tables
+# (DuckDB dialect), for tests to compare the Spark jobs with.
+
+FILE_LENGTH_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT path AS file, length, CAST({n} AS INTEGER) AS record_length, length // {n} AS record_count, "
+    f"CAST(length % {n} AS INTEGER) AS leftover_bytes, length % {n} = 0 AS passed FROM {table}"
+    for table, n in RECORD_LENGTHS.items()
+)
+
+DUPLICATE_EXTRACT_FILES_SQL = "SELECT file, length, original, copies FROM (" + " UNION ALL ".join(
+    f"""SELECT path AS file, length,
+       first_value(path) OVER (PARTITION BY length, sha256(content) ORDER BY modified, path) AS original,
+       count(*) OVER (PARTITION BY length, sha256(content)) AS copies
+    FROM {table} WHERE length > 0"""
+    for table in RECORD_LENGTHS
+) + ") WHERE copies > 1"

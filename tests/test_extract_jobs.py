@@ -281,3 +281,13 @@ def test_text_and_display_columns_cover_all_records(spark, tables):
     assert Counter(r.trxn_date is None for r in ledger.display_columns(spark, tables).collect()) == Counter(
         w["trxn_date"] is None for w in bruteforce.ledger_rows(tables)
     )
+
+
+@pytest.mark.parametrize("job, sql", [(extracts.file_length_audit_all, extracts.FILE_LENGTH_AUDIT_SQL), (extracts.duplicate_extract_files, extracts.DUPLICATE_EXTRACT_FILES_SQL)])
+def test_listing_jobs_match_result_sql(spark, tables, job, sql):
+    import duckdb
+
+    con = duckdb.connect()
+    for name in extracts.RECORD_LENGTHS:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(tables, name)}.parquet')")
+    assert Counter(tuple(r) for r in job(spark, tables).collect()) == Counter(con.sql(sql).fetchall())
