@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..copybook import Layout
+from ..functions.codepage import codec_name
 from ..functions.dates import is_hhmmss, utc_date, yyyymmdd_to_date
 from ..functions.fields import hex_upper, packed_value
 from ..layouts import custmast_layout, trxn_layout
@@ -396,3 +397,56 @@ DUPLICATE_EXTRACT_FILES_SQL = "SELECT file, length, original, copies FROM (" + "
     FROM {table} WHERE length > 0"""
     for table in RECORD_LENGTHS
 ) + ") WHERE copies > 1"
+
+
+def _code_points_sql(encoding: str) -> str:
+    """A DuckDB MAP from each byte's hex to the code point the code page gives it."""
+    chars = bytes(range(256)).decode(codec_name(encoding))
+    return "MAP {" + ", ".join(f"'{b:02X}': {ord(c)}" for b, c in enumerate(chars)) + "}"
+
+
+def _text_sql(offset: int, size: int) -> str:
+    """Decoded text of bytes [offset, offset + size) of record hex ``r``, trailing spaces removed."""
+    pair = f"substr(r, 2 * ({offset} + k) + 1, 2)"
+    code = f"CASE WHEN e THEN cp[{pair}] ELSE ('0x' || {pair})::INTEGER END"
+    return f"rtrim(array_to_string(list_transform(range(0, {size}), lambda k: chr(CAST({code} AS INTEGER))), ''), ' ')"
+
+
+def _packed_sql(offset: int, size: int, sql_type: str, scale: int) -> str:
+    h = f"substr(r, {2 * offset + 1}, {2 * size})"
+    nibbles = 2 * size - 1
+    sign = f"CASE WHEN substr({h}, {2 * size}, 1) IN ('B', 'D') THEN '-' ELSE '' END"
+    digits = f"substr({h}, 1, {nibbles})"
+    if scale:
+        digits = f"substr({h}, 1, {nibbles - scale}) || '.' || substr({h}, {nibbles - scale + 1}, {scale})"
+    return f"CASE WHEN regexp_full_match({h}, '[0-9]{{{nibbles}}}[A-F]') THEN CAST({sign} || {digits} AS {sql_type}) END"
+
+
+TRXN_RECORDS_SQL = f"""
+WITH cp AS (SELECT {_code_points_sql("ebcdic")} AS cp),
+files AS (
+  SELECT path, hex(content) AS h, length // 24 AS n, lower(split_part(path, '/', -2)) = 'ebcdic' AS e
+  FROM trxn_extract WHERE length > 0 AND length % 24 = 0
+),
+recs AS (
+  SELECT path AS file, CAST(i AS BIGINT) AS record_no, substr(h, i * 48 + 1, 48) AS r, e, cp.cp
+  FROM files, range(files.n) AS t(i), cp
+)
+SELECT file, record_no,
+       {_packed_sql(0, 5, "INTEGER", 0)} AS trxn_id,
+       {_text_sql(5, 8)} AS trxn_dt,
+       {_text_sql(13, 6)} AS trxn_tm,
+       {_packed_sql(19, 5, "DECIMAL(9, 2)", 2)} AS trxn_amnt
+FROM recs
+"""
+
+DAILY_NET_AMOUNTS_SQL = f"""
+SELECT trxn_dt, count(*) AS transactions, CAST(coalesce(sum(trxn_amnt), 0) AS DECIMAL(19, 2)) AS net_amount,
+       count(*) FILTER (WHERE trxn_amnt IS NULL) AS null_amounts, count(*) FILTER (WHERE trxn_amnt < 0) AS debits
+FROM ({TRXN_RECORDS_SQL})
+GROUP BY trxn_dt
+"""
+
+EBCDIC_SCAN_SQL = f"SELECT * FROM ({TRXN_RECORDS_SQL}) WHERE contains(file, '/ebcdic/')"
+
+ASCII_SCAN_SQL = f"SELECT * FROM ({TRXN_RECORDS_SQL}) WHERE contains(file, '/ascii/')"

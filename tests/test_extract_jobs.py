@@ -283,7 +283,17 @@ def test_text_and_display_columns_cover_all_records(spark, tables):
     )
 
 
-@pytest.mark.parametrize("job, sql", [(extracts.file_length_audit_all, extracts.FILE_LENGTH_AUDIT_SQL), (extracts.duplicate_extract_files, extracts.DUPLICATE_EXTRACT_FILES_SQL)])
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (extracts.file_length_audit_all, extracts.FILE_LENGTH_AUDIT_SQL),
+        (extracts.duplicate_extract_files, extracts.DUPLICATE_EXTRACT_FILES_SQL),
+        (extracts.trxn_extract_to_parquet, extracts.TRXN_RECORDS_SQL),
+        (extracts.daily_net_amounts, extracts.DAILY_NET_AMOUNTS_SQL),
+        (extracts.ebcdic_extract_scan, extracts.EBCDIC_SCAN_SQL),
+        (extracts.ascii_extract_scan, extracts.ASCII_SCAN_SQL),
+    ],
+)
 def test_listing_jobs_match_result_sql(spark, tables, job, sql):
     import duckdb
 
