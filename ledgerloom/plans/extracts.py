@@ -399,20 +399,20 @@ DUPLICATE_EXTRACT_FILES_SQL = "SELECT file, length, original, copies FROM (" + "
 ) + ") WHERE copies > 1"
 
 
-def _code_points_sql(encoding: str) -> str:
+def code_points_sql(encoding: str) -> str:
     """A DuckDB MAP from each byte's hex to the code point the code page gives it."""
     chars = bytes(range(256)).decode(codec_name(encoding))
     return "MAP {" + ", ".join(f"'{b:02X}': {ord(c)}" for b, c in enumerate(chars)) + "}"
 
 
-def _text_sql(offset: int, size: int) -> str:
+def text_sql(offset: int, size: int) -> str:
     """Decoded text of bytes [offset, offset + size) of record hex ``r``, trailing spaces removed."""
     pair = f"substr(r, 2 * ({offset} + k) + 1, 2)"
     code = f"CASE WHEN e THEN cp[{pair}] ELSE ('0x' || {pair})::INTEGER END"
     return f"rtrim(array_to_string(list_transform(range(0, {size}), lambda k: chr(CAST({code} AS INTEGER))), ''), ' ')"
 
 
-def _packed_sql(offset: int, size: int, sql_type: str, scale: int) -> str:
+def packed_sql(offset: int, size: int, sql_type: str, scale: int) -> str:
     h = f"substr(r, {2 * offset + 1}, {2 * size})"
     nibbles = 2 * size - 1
     sign = f"CASE WHEN substr({h}, {2 * size}, 1) IN ('B', 'D') THEN '-' ELSE '' END"
@@ -422,8 +422,30 @@ def _packed_sql(offset: int, size: int, sql_type: str, scale: int) -> str:
     return f"CASE WHEN regexp_full_match({h}, '[0-9]{{{nibbles}}}[A-F]') THEN CAST({sign} || {digits} AS {sql_type}) END"
 
 
+def display_sql(offset: int, size: int, sql_type: str) -> str:
+    """Display digits of bytes [offset, offset + size): zone F (EBCDIC) or 3 (ASCII), else null."""
+    h = f"substr(r, {2 * offset + 1}, {2 * size})"
+    valid = f"regexp_full_match({h}, CASE WHEN e THEN '(F[0-9]){{{size}}}' ELSE '(3[0-9]){{{size}}}' END)"
+    digits = f"array_to_string(list_transform(range(0, {size}), lambda k: substr({h}, 2 * k + 2, 1)), '')"
+    return f"CASE WHEN {valid} THEN CAST({digits} AS {sql_type}) END"
+
+
+def records_sql(table: str, record_length: int) -> str:
+    """CTEs ``cp`` and ``recs(file, record_no, r, e, cp)``: the hex of every record of ``table``."""
+    return f"""
+WITH cp AS (SELECT {code_points_sql("ebcdic")} AS cp),
+files AS (
+  SELECT path, hex(content) AS h, length // {record_length} AS n, lower(split_part(path, '/', -2)) = 'ebcdic' AS e
+  FROM {table} WHERE length > 0 AND length % {record_length} = 0
+),
+recs AS (
+  SELECT path AS file, CAST(i AS BIGINT) AS record_no, substr(h, i * {2 * record_length} + 1, {2 * record_length}) AS r, e, cp.cp
+  FROM files, range(files.n) AS t(i), cp
+)"""
+
+
 TRXN_RECORDS_SQL = f"""
-WITH cp AS (SELECT {_code_points_sql("ebcdic")} AS cp),
+WITH cp AS (SELECT {code_points_sql("ebcdic")} AS cp),
 files AS (
   SELECT path, hex(content) AS h, length // 24 AS n, lower(split_part(path, '/', -2)) = 'ebcdic' AS e
   FROM trxn_extract WHERE length > 0 AND length % 24 = 0
@@ -433,10 +455,10 @@ recs AS (
   FROM files, range(files.n) AS t(i), cp
 )
 SELECT file, record_no,
-       {_packed_sql(0, 5, "INTEGER", 0)} AS trxn_id,
-       {_text_sql(5, 8)} AS trxn_dt,
-       {_text_sql(13, 6)} AS trxn_tm,
-       {_packed_sql(19, 5, "DECIMAL(9, 2)", 2)} AS trxn_amnt
+       {packed_sql(0, 5, "INTEGER", 0)} AS trxn_id,
+       {text_sql(5, 8)} AS trxn_dt,
+       {text_sql(13, 6)} AS trxn_tm,
+       {packed_sql(19, 5, "DECIMAL(9, 2)", 2)} AS trxn_amnt
 FROM recs
 """
 

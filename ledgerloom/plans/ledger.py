@@ -21,7 +21,7 @@ from ..operators.transcode import transcode_records
 from ..sources.extracts import read_extract
 from ..sources.landing import cut_records
 from ..workspace import run_folder
-from .extracts import LEDGER, convert_extract, in_folder, landed
+from .extracts import LEDGER, convert_extract, display_sql, in_folder, landed, packed_sql, records_sql, text_sql
 
 MONEY = T.DecimalType(19, 2)
 
@@ -220,3 +220,59 @@ def transcode_extract(spark: SparkSession, tables: str) -> DataFrame:
     """Re-encode ASCII ledger records to code page 037, keeping packed bytes."""
     raw = cut_records(in_folder(landed(spark, tables, LEDGER), "ascii"), 77)
     return transcode_records(raw, ledger_layout(), "ascii", "ebcdic")
+
+
+# ---------------------------------------------------- expected-result SQL ---
+# What the ledger jobs return, as plain SQL over ledger_extract (DuckDB
+# dialect), for tests to compare the Spark jobs with.
+
+LEDGER_RECORDS_SQL = f"""{records_sql("ledger_extract", 77)}
+SELECT file, record_no,
+       {text_sql(0, 10)} AS trxn_id,
+       {packed_sql(10, 7, "BIGINT", 0)} AS acct_id,
+       {packed_sql(17, 5, "DECIMAL(9, 2)", 2)} AS trxn_amt,
+       {text_sql(22, 1)} AS trxn_type,
+       {display_sql(23, 8, "INTEGER")} AS trxn_date,
+       {display_sql(31, 6, "INTEGER")} AS trxn_time,
+       {display_sql(37, 8, "INTEGER")} AS post_date,
+       {display_sql(45, 6, "INTEGER")} AS post_time,
+       {text_sql(51, 3)} AS currency_code,
+       {text_sql(54, 3)} AS channel_code,
+       {text_sql(57, 20)} AS trxn_desc
+FROM recs
+"""
+
+TEXT_COLUMNS_SQL = f"SELECT file, record_no, trxn_id, trxn_type, currency_code, channel_code, trxn_desc FROM ({LEDGER_RECORDS_SQL})"
+
+DISPLAY_COLUMNS_SQL = f"SELECT file, record_no, trxn_date, trxn_time, post_date, post_time FROM ({LEDGER_RECORDS_SQL})"
+
+LEDGER_CHANNEL_DAILY_TOTALS_SQL = f"""
+SELECT post_date, currency_code, channel_code, count(*) AS transactions,
+       CAST(coalesce(sum(trxn_amt) FILTER (WHERE trxn_type = 'D'), 0) AS DECIMAL(19, 2)) AS debit_total,
+       CAST(coalesce(sum(trxn_amt) FILTER (WHERE trxn_type = 'C'), 0) AS DECIMAL(19, 2)) AS credit_total,
+       count(*) FILTER (WHERE trxn_type NOT IN ('D', 'C')) AS other_type
+FROM ({LEDGER_RECORDS_SQL})
+GROUP BY 1, 2, 3
+"""
+
+ACCOUNT_NET_POSITIONS_SQL = f"""
+SELECT acct_id, currency_code, credits, debits, CAST(credits - debits AS DECIMAL(20, 2)) AS net,
+       transactions, first_date, last_date
+FROM (
+  SELECT acct_id, currency_code,
+         CAST(coalesce(sum(trxn_amt) FILTER (WHERE trxn_type = 'C'), 0) AS DECIMAL(19, 2)) AS credits,
+         CAST(coalesce(sum(trxn_amt) FILTER (WHERE trxn_type = 'D'), 0) AS DECIMAL(19, 2)) AS debits,
+         count(*) AS transactions, min(trxn_date) AS first_date, max(trxn_date) AS last_date
+  FROM ({LEDGER_RECORDS_SQL})
+  WHERE acct_id IS NOT NULL
+  GROUP BY 1, 2
+)
+"""
+
+DUPLICATE_LEDGER_IDS_SQL = f"""
+SELECT trxn_id, count(*) AS occurrences, count(DISTINCT file) AS files, min(file) AS first_file,
+       count(trxn_amt) = count(*) AND min(trxn_amt) = max(trxn_amt) AS same_amount
+FROM ({LEDGER_RECORDS_SQL})
+GROUP BY trxn_id
+HAVING count(*) > 1
+"""

@@ -292,6 +292,12 @@ def test_text_and_display_columns_cover_all_records(spark, tables):
         (extracts.daily_net_amounts, extracts.DAILY_NET_AMOUNTS_SQL),
         (extracts.ebcdic_extract_scan, extracts.EBCDIC_SCAN_SQL),
         (extracts.ascii_extract_scan, extracts.ASCII_SCAN_SQL),
+        (ledger.ledger_extract_to_parquet, ledger.LEDGER_RECORDS_SQL),
+        (ledger.text_columns, ledger.TEXT_COLUMNS_SQL),
+        (ledger.display_columns, ledger.DISPLAY_COLUMNS_SQL),
+        (ledger.ledger_channel_daily_totals, ledger.LEDGER_CHANNEL_DAILY_TOTALS_SQL),
+        (ledger.account_net_positions, ledger.ACCOUNT_NET_POSITIONS_SQL),
+        (ledger.duplicate_ledger_ids, ledger.DUPLICATE_LEDGER_IDS_SQL),
     ],
 )
 def test_listing_jobs_match_result_sql(spark, tables, job, sql):
