@@ -24,7 +24,7 @@ from ..operators.ranking import positions_within
 from ..sources.extracts import write_extract
 from ..sources.landing import cut_records
 from ..workspace import run_folder
-from .extracts import FEED, landed
+from .extracts import FEED, display_sql, landed, packed_sql, records_sql, text_sql
 
 ROUTES = {"H": "header", "D": "detail", "T": "trailer"}
 SLOTS = 5
@@ -328,3 +328,68 @@ def feed_writer(spark: SparkSession, tables: str) -> DataFrame:
         order_col="record_no",
     )
     return rebuilt
+
+
+# ---------------------------------------------------- expected-result SQL ---
+# What the feed jobs return, as plain SQL over ledger_feed (DuckDB dialect),
+# for tests to compare the Spark jobs with.
+
+FEED_FIELDS_SQL = f"""{records_sql("ledger_feed", 80)}
+SELECT file, record_no,
+       {text_sql(0, 1)} AS rec_type,
+       {text_sql(1, 20)} AS feed_name,
+       {display_sql(21, 8, "INTEGER")} AS bus_date,
+       {text_sql(1, 12)} AS acct_id,
+       {display_sql(13, 1, "INTEGER")} AS txn_count,
+       {packed_sql(29, 5, "DECIMAL(9, 2)", 2)} AS amount,
+       {display_sql(1, 9, "INTEGER")} AS record_count,
+       {packed_sql(10, 7, "DECIMAL(13, 2)", 2)} AS total_amount
+FROM recs
+"""
+
+CONTROL_TOTALS_SQL = f"""
+SELECT f.path AS file, count(d.record_no) AS detail_count,
+       CAST(coalesce(sum(d.amount), 0) AS DECIMAL(17, 2)) AS detail_total,
+       count(d.record_no) - count(d.amount) AS bad_amounts
+FROM ledger_feed f LEFT JOIN (SELECT * FROM ({FEED_FIELDS_SQL}) WHERE rec_type = 'D') d ON d.file = f.path
+GROUP BY f.path
+"""
+
+FEED_ACCOUNT_TOTALS_SQL = f"""
+SELECT acct_id, count(*) AS details, count(DISTINCT file) AS feeds,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(19, 2)) AS total, max(amount) AS largest
+FROM ({FEED_FIELDS_SQL}) WHERE rec_type = 'D'
+GROUP BY acct_id
+"""
+
+FEED_RECONCILIATION_SQL = f"""
+SELECT file, feed_name, bus_date, headers, details, trailers, others, detail_total, trailer_count, trailer_total,
+       list_sort(list_filter([
+         CASE WHEN trailers > 0 AND trailer_count IS DISTINCT FROM details THEN 'count_mismatch' END,
+         CASE WHEN headers = 0 THEN 'missing_header' END,
+         CASE WHEN trailers = 0 THEN 'missing_trailer' END,
+         CASE WHEN headers > 1 THEN 'multiple_headers' END,
+         CASE WHEN trailers > 1 THEN 'multiple_trailers' END,
+         CASE WHEN trailers > 0 AND trailer_total IS DISTINCT FROM coalesce(detail_total, 0) THEN 'total_mismatch' END,
+         CASE WHEN others > 0 THEN 'unknown_record_type' END
+       ], lambda x: x IS NOT NULL)) AS issues
+FROM (
+  SELECT f.path AS file,
+         arg_min(r.feed_name, r.record_no) FILTER (WHERE r.rec_type = 'H') AS feed_name,
+         arg_min(r.bus_date, r.record_no) FILTER (WHERE r.rec_type = 'H') AS bus_date,
+         count(*) FILTER (WHERE r.rec_type = 'H') AS headers,
+         count(*) FILTER (WHERE r.rec_type = 'D') AS details,
+         count(*) FILTER (WHERE r.rec_type = 'T') AS trailers,
+         count(*) FILTER (WHERE r.rec_type NOT IN ('H', 'D', 'T')) AS others,
+         CAST(sum(r.amount) FILTER (WHERE r.rec_type = 'D') AS DECIMAL(17, 2)) AS detail_total,
+         arg_min(r.record_count, r.record_no) FILTER (WHERE r.rec_type = 'T') AS trailer_count,
+         arg_min(r.total_amount, r.record_no) FILTER (WHERE r.rec_type = 'T') AS trailer_total
+  FROM ledger_feed f LEFT JOIN ({FEED_FIELDS_SQL}) r ON r.file = f.path
+  GROUP BY f.path
+)
+"""
+
+STREAM_FEED_RECONCILIATION_SQL = f"""
+SELECT file, details, CAST(coalesce(detail_total, 0) AS DECIMAL(17, 2)) AS detail_total, trailer_count, trailer_total, issues
+FROM ({FEED_RECONCILIATION_SQL})
+"""

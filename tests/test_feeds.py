@@ -147,3 +147,27 @@ def test_code_frequencies_and_accounts(spark, data_root, name):
             a[3] = r["amount"] if a[3] is None else max(a[3], r["amount"])
     got = {r.acct_id: (r.details, r.feeds, r.total, r.largest) for r in feeds.feed_account_totals(spark, tables).collect()}
     assert got == {k: (v[0], len(v[1]), v[2], v[3]) for k, v in accounts.items()}
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (feeds.control_totals, feeds.CONTROL_TOTALS_SQL),
+        (feeds.feed_account_totals, feeds.FEED_ACCOUNT_TOTALS_SQL),
+        (feeds.feed_reconciliation, feeds.FEED_RECONCILIATION_SQL),
+    ],
+)
+def test_feed_jobs_match_result_sql(spark, data_root, name, job, sql):
+    import duckdb
+
+    tables = os.path.join(data_root, name)
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {name} tables")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW ledger_feed AS SELECT * FROM read_parquet('{os.path.join(tables, 'ledger_feed.parquet')}')")
+
+    def norm(row):
+        return tuple(tuple(v) if isinstance(v, list) else v for v in row)
+
+    assert Counter(norm(r) for r in job(spark, tables).collect()) == Counter(norm(r) for r in con.sql(sql).fetchall())
