@@ -472,3 +472,42 @@ GROUP BY trxn_dt
 EBCDIC_SCAN_SQL = f"SELECT * FROM ({TRXN_RECORDS_SQL}) WHERE contains(file, '/ebcdic/')"
 
 ASCII_SCAN_SQL = f"SELECT * FROM ({TRXN_RECORDS_SQL}) WHERE contains(file, '/ascii/')"
+
+PACKED_COLUMNS_SQL = f"""{records_sql("trxn_extract", 24)}
+SELECT file, record_no, {packed_sql(0, 5, "INTEGER", 0)} AS trxn_id,
+       {packed_sql(19, 5, "DECIMAL(9, 2)", 2)} AS trxn_amnt, substr(r, 39, 10) AS amnt_hex
+FROM recs
+"""
+
+TRXN_INVALID_RECORDS_SQL = f"""
+SELECT file, record_no, record_hex, problems FROM (
+  SELECT file, record_no, r AS record_hex,
+         list_filter([
+           CASE WHEN trxn_amnt IS NULL THEN 'bad_amount' END,
+           CASE WHEN NOT regexp_full_match(trxn_dt, '[0-9]{{8}}') OR try_strptime(trxn_dt, '%Y%m%d') IS NULL THEN 'bad_date' END,
+           CASE WHEN trxn_id IS NULL THEN 'bad_id' END,
+           CASE WHEN NOT regexp_full_match(trxn_tm, '[0-9]{{6}}') OR CAST(substr(trxn_tm, 1, 2) AS INTEGER) > 23
+                     OR CAST(substr(trxn_tm, 3, 2) AS INTEGER) > 59 OR CAST(substr(trxn_tm, 5, 2) AS INTEGER) > 59
+                THEN 'bad_time' END
+         ], lambda x: x IS NOT NULL) AS problems
+  FROM ({records_sql("trxn_extract", 24)}
+        SELECT file, record_no, r, {packed_sql(0, 5, "INTEGER", 0)} AS trxn_id, {text_sql(5, 8)} AS trxn_dt,
+               {text_sql(13, 6)} AS trxn_tm, {packed_sql(19, 5, "DECIMAL(9, 2)", 2)} AS trxn_amnt
+        FROM recs)
+)
+WHERE len(problems) > 0
+"""
+
+CUSTMAST_FLAT_SQL = f"""{records_sql("custmast_extract", 150)}
+SELECT file, record_no, {text_sql(0, 10)} AS cust_id, {text_sql(118, 12)} AS phone_0, {text_sql(130, 12)} AS phone_1,
+       CAST(('0x' || substr(r, 285, 16))::UBIGINT AS BIGINT) AS cust_income
+FROM recs
+"""
+
+BINARY_COLUMNS_SQL = f"SELECT file, record_no, cust_id, cust_income FROM ({CUSTMAST_FLAT_SQL})"
+
+OCCURS_ARRAYS_SQL = f"""
+SELECT file, record_no, cust_id, 0 AS slot, phone_0 AS cust_phone_no FROM ({CUSTMAST_FLAT_SQL})
+UNION ALL
+SELECT file, record_no, cust_id, 1 AS slot, phone_1 AS cust_phone_no FROM ({CUSTMAST_FLAT_SQL})
+"""

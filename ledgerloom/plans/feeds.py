@@ -393,3 +393,35 @@ STREAM_FEED_RECONCILIATION_SQL = f"""
 SELECT file, details, CAST(coalesce(detail_total, 0) AS DECIMAL(17, 2)) AS detail_total, trailer_count, trailer_total, issues
 FROM ({FEED_RECONCILIATION_SQL})
 """
+
+SPLIT_RECORD_TYPES_SQL = f"""
+SELECT file, record_no, rec_type,
+       CASE rec_type WHEN 'H' THEN 'header' WHEN 'D' THEN 'detail' WHEN 'T' THEN 'trailer' ELSE 'reject' END AS route
+FROM ({FEED_FIELDS_SQL})
+"""
+
+COUNTED_ARRAYS_SQL = f"""{records_sql("ledger_feed", 80)}
+SELECT file, record_no, dtl_txn_count,
+       CASE WHEN dtl_txn_count IS NOT NULL THEN list_slice(codes, 1, least(dtl_txn_count, 5)) END AS codes
+FROM (
+  SELECT file, record_no, {text_sql(0, 1)} AS rec_type, {display_sql(13, 1, "INTEGER")} AS dtl_txn_count,
+         [{", ".join(text_sql(14 + 3 * i, 3) for i in range(5))}] AS codes
+  FROM recs
+)
+WHERE rec_type = 'D'
+"""
+
+FEED_CODE_FREQUENCIES_SQL = f"""
+SELECT code, count(*) AS occurrences, count(DISTINCT (file, record_no)) AS details, count(DISTINCT file) AS feeds
+FROM (SELECT file, record_no, unnest(codes) AS code FROM ({COUNTED_ARRAYS_SQL}) WHERE codes IS NOT NULL)
+WHERE code <> ''
+GROUP BY code
+"""
+
+FEED_BUSINESS_DAY_SUMMARY_SQL = f"""
+SELECT bus_date, feed_name, count(*) AS files, sum(details) AS details,
+       CAST(coalesce(sum(detail_total), 0) AS DECIMAL(19, 2)) AS detail_total,
+       count(*) FILTER (WHERE headers = 1 AND trailers = 1 AND others = 0 AND len(issues) = 0) AS balanced_files
+FROM ({FEED_RECONCILIATION_SQL})
+GROUP BY bus_date, feed_name
+"""

@@ -276,3 +276,44 @@ FROM ({LEDGER_RECORDS_SQL})
 GROUP BY trxn_id
 HAVING count(*) > 1
 """
+
+TOP_ACCOUNTS_BY_VOLUME_SQL = f"""
+SELECT currency_code, rank, acct_id, transactions, gross FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY currency_code ORDER BY transactions DESC, acct_id) AS INTEGER) AS rank
+  FROM (SELECT currency_code, acct_id, count(*) AS transactions,
+               CAST(coalesce(sum(abs(trxn_amt)), 0) AS DECIMAL(19, 2)) AS gross
+        FROM ({LEDGER_RECORDS_SQL}) WHERE acct_id IS NOT NULL GROUP BY 1, 2)
+)
+WHERE rank <= 10
+"""
+
+
+def _timestamp_sql(date_col: str, time_col: str) -> str:
+    text = f"lpad(CAST({date_col} AS VARCHAR), 8, '0') || lpad(CAST({time_col} AS VARCHAR), 6, '0')"
+    ok = f"{time_col} % 100 <= 59 AND ({time_col} // 100) % 100 <= 59 AND {time_col} // 10000 <= 23"
+    return f"CASE WHEN {ok} THEN try_strptime({text}, '%Y%m%d%H%M%S') END"
+
+
+LEDGER_TIMESTAMPS_SQL = f"""
+SELECT file, record_no, trxn_ts, post_ts, CAST(epoch(post_ts) - epoch(trxn_ts) AS BIGINT) AS lag_seconds
+FROM (SELECT file, record_no, {_timestamp_sql("trxn_date", "trxn_time")} AS trxn_ts,
+             {_timestamp_sql("post_date", "post_time")} AS post_ts
+      FROM ({LEDGER_RECORDS_SQL}))
+"""
+
+LEDGER_INVALID_RECORDS_SQL = f"""
+SELECT file, record_no, trxn_id, problems FROM (
+  SELECT l.file, l.record_no, l.trxn_id,
+         list_filter([
+           CASE WHEN acct_id IS NULL THEN 'bad_account' END,
+           CASE WHEN trxn_amt IS NULL THEN 'bad_amount' END,
+           CASE WHEN NOT regexp_full_match(currency_code, '[A-Z]{{3}}') THEN 'bad_currency' END,
+           CASE WHEN post_ts IS NULL THEN 'bad_post_time' END,
+           CASE WHEN trxn_ts IS NULL THEN 'bad_trxn_time' END,
+           CASE WHEN trxn_type NOT IN ('D', 'C') THEN 'bad_type' END,
+           CASE WHEN post_ts < trxn_ts THEN 'post_before_trxn' END
+         ], lambda x: x IS NOT NULL) AS problems
+  FROM ({LEDGER_RECORDS_SQL}) l JOIN ({LEDGER_TIMESTAMPS_SQL}) t ON l.file = t.file AND l.record_no = t.record_no
+)
+WHERE len(problems) > 0
+"""

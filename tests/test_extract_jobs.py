@@ -298,6 +298,13 @@ def test_text_and_display_columns_cover_all_records(spark, tables):
         (ledger.ledger_channel_daily_totals, ledger.LEDGER_CHANNEL_DAILY_TOTALS_SQL),
         (ledger.account_net_positions, ledger.ACCOUNT_NET_POSITIONS_SQL),
         (ledger.duplicate_ledger_ids, ledger.DUPLICATE_LEDGER_IDS_SQL),
+        (extracts.packed_columns, extracts.PACKED_COLUMNS_SQL),
+        (extracts.trxn_invalid_records, extracts.TRXN_INVALID_RECORDS_SQL),
+        (extracts.binary_columns, extracts.BINARY_COLUMNS_SQL),
+        (extracts.occurs_arrays, extracts.OCCURS_ARRAYS_SQL),
+        (ledger.top_accounts_by_volume, ledger.TOP_ACCOUNTS_BY_VOLUME_SQL),
+        (ledger.ledger_timestamps, ledger.LEDGER_TIMESTAMPS_SQL),
+        (ledger.ledger_invalid_records, ledger.LEDGER_INVALID_RECORDS_SQL),
     ],
 )
 def test_listing_jobs_match_result_sql(spark, tables, job, sql):
@@ -306,4 +313,8 @@ def test_listing_jobs_match_result_sql(spark, tables, job, sql):
     con = duckdb.connect()
     for name in extracts.RECORD_LENGTHS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(tables, name)}.parquet')")
-    assert Counter(tuple(r) for r in job(spark, tables).collect()) == Counter(con.sql(sql).fetchall())
+
+    def norm(row):
+        return tuple(tuple(v) if isinstance(v, list) else v for v in row)
+
+    assert Counter(norm(r) for r in job(spark, tables).collect()) == Counter(norm(r) for r in con.sql(sql).fetchall())
