@@ -425,3 +425,16 @@ SELECT bus_date, feed_name, count(*) AS files, sum(details) AS details,
 FROM ({FEED_RECONCILIATION_SQL})
 GROUP BY bus_date, feed_name
 """
+
+FEED_DETAILS_SQL = f"""{records_sql("ledger_feed", 80)}
+SELECT file, record_no, acct_id, txn_count,
+       CASE WHEN txn_count IS NOT NULL THEN list_slice(codes, 1, least(txn_count, 5)) END AS txn_codes, amount
+FROM (
+  SELECT file, record_no, {text_sql(0, 1)} AS rec_type, {text_sql(1, 12)} AS acct_id,
+         {display_sql(13, 1, "INTEGER")} AS txn_count,
+         [{", ".join(text_sql(14 + 3 * i, 3) for i in range(5))}] AS codes,
+         {packed_sql(29, 5, "DECIMAL(9, 2)", 2)} AS amount
+  FROM recs
+)
+WHERE rec_type = 'D'
+"""

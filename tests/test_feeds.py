@@ -157,6 +157,7 @@ def test_code_frequencies_and_accounts(spark, data_root, name):
         (feeds.feed_account_totals, feeds.FEED_ACCOUNT_TOTALS_SQL),
         (feeds.feed_reconciliation, feeds.FEED_RECONCILIATION_SQL),
         (feeds.split_record_types, feeds.SPLIT_RECORD_TYPES_SQL),
+        (feeds.feed_to_parquet, feeds.FEED_DETAILS_SQL),
         (feeds.counted_arrays, feeds.COUNTED_ARRAYS_SQL),
         (feeds.feed_code_frequencies, feeds.FEED_CODE_FREQUENCIES_SQL),
         (feeds.feed_business_day_summary, feeds.FEED_BUSINESS_DAY_SUMMARY_SQL),
