@@ -87,7 +87,10 @@ def record_bytes(layout: Layout, encoding: str = "ebcdic", view: str | None = No
         elif source is not None:
             value = source.getField(node.name)
         elif redefining:
-            value = F.struct(*[F.col(c.name) for c in node.children if not c.filler]) if isinstance(node, Group) else F.col(node.name)
+            if isinstance(node, Group):
+                value = F.struct(*[F.col(c.name) for c in node.children if not c.filler])
+            else:
+                value = F.col(node.name)
         else:
             value = F.col(node.name)
         parts.extend(_node_bytes(node, value, encoding))
