@@ -125,3 +125,24 @@ def test_customer_master_latest(spark, tables):
         assert (g.records, g.files, g.latest_file) == (len(recs), len({r["file"] for r in recs}), last["file"])
         assert (g.cust_nm.cust_fst_nm, g.cust_dob, g.cust_income) == (last["cust_fst_nm"], last["cust_dob"], last["cust_income"])
         assert [p.cust_phone_no for p in g.cust_phone_numbers] == last["phones"]
+
+
+def test_views_encode_back_to_their_records(spark, tables):
+    from ledgerloom.layouts import feed_layout
+    from ledgerloom.operators.encode import encode_records
+    from ledgerloom.plans.extracts import landed
+    from ledgerloom.sources.extracts import read_extract
+
+    typed = read_extract(landed(spark, tables, "ledger_feed"), feed_layout(), "ebcdic")
+    originals = {(r["file"], r["record_no"]): r["record"] for r in bruteforce.feed_rows(tables)[1]}
+    headers = typed.where("hdr_rec.hdr_rec_type = 'H' AND hdr_rec.hdr_bus_date IS NOT NULL AND hdr_rec.hdr_run_time IS NOT NULL")
+    flat = headers.select("file", "record_no", "hdr_rec.*")
+    encoded = encode_records(flat, feed_layout(), "ebcdic", view="hdr_rec").collect()
+    assert encoded
+    for r in encoded:
+        assert bytes(r.record) == originals[(r.file, r.record_no)]
+    trailers = typed.where("trl_rec.trl_rec_type = 'T' AND trl_rec.trl_record_count IS NOT NULL AND trl_rec.trl_total_amount IS NOT NULL")
+    encoded = encode_records(trailers.select("file", "record_no", "trl_rec.*"), feed_layout(), "ebcdic", view="trl_rec").collect()
+    assert encoded
+    for r in encoded:
+        assert bytes(r.record)[:17] == originals[(r.file, r.record_no)][:17]
