@@ -357,7 +357,12 @@ def customer_income_by_birth_decade(spark: SparkSession, tables: str) -> DataFra
 
 
 def duplicate_extract_files(spark: SparkSession, tables: str) -> DataFrame:
-    """Landed files whose bytes repeat another file of the same table."""
+    """Landed files whose bytes repeat another file of the same table.
+
+    File contents are read and hashed once, into a small per-file digest
+    table written to the run folder; grouping copies and naming originals
+    then works on that table alone.
+    """
     listings = None
     for name in RECORD_LENGTHS:
         files = source_table(spark, tables, name).where(F.col("length") > 0).select(
@@ -368,16 +373,19 @@ def duplicate_extract_files(spark: SparkSession, tables: str) -> DataFrame:
             F.sha2(F.col("content"), 256).alias("digest"),
         )
         listings = files if listings is None else listings.unionByName(files)
+    folder = run_folder(spark, "file_digests")
+    listings.write.mode("overwrite").parquet(folder)
+    digests = spark.read.parquet(folder)
     content_key = ["source", "length", "digest"]
     groups = (
-        listings.groupBy(*content_key)
+        digests.groupBy(*content_key)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min(F.struct("modified", "file")).getField("file").alias("original"),
         )
         .where(F.col("copies") > 1)
     )
-    return listings.join(groups, content_key).select("file", "length", "original", "copies")
+    return digests.join(groups, content_key).select("file", "length", "original", "copies")
 
 
 # ---------------------------------------------------- expected-result SQL ---

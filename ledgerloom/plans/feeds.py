@@ -287,13 +287,16 @@ def trailer_record(count: Column, total: Column) -> Column:
     )
 
 
-def rebuild_feeds(files: DataFrame) -> DataFrame:
+def rebuild_feeds(files: DataFrame, fields: DataFrame | None = None) -> DataFrame:
     """Balanced feeds: ``(file, record_no, record)`` for every file with exactly one header.
 
     The new feed is the header unchanged, every detail unchanged in original
-    order, and one trailer computed from those details.
+    order, and one trailer computed from those details.  ``fields`` may pass
+    already decoded (for example persisted) records of ``files``.
     """
-    fields = feed_fields(files, with_record=True).select("file", "record_no", "record", "rec_type", "amount")
+    if fields is None:
+        fields = feed_fields(files, with_record=True)
+    fields = fields.select("file", "record_no", "record", "rec_type", "amount")
     kind = F.col("rec_type")
     per_file = (
         fields.groupBy("file")
@@ -317,7 +320,14 @@ def rebuild_feeds(files: DataFrame) -> DataFrame:
 def feed_writer(spark: SparkSession, tables: str) -> DataFrame:
     """Rebuild each feed with exactly one header as a balanced extract, one file per feed."""
     folder = run_folder(spark, "feed_rebuilt")
-    rebuild_feeds(landed(spark, tables, FEED)).write.mode("overwrite").parquet(f"{folder}_table")
+    files = landed(spark, tables, FEED)
+    # The rebuild reads the decoded records in several branches (per-file
+    # totals, headers, numbered details); decode them once for the write.
+    fields = feed_fields(files, with_record=True).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rebuild_feeds(files, fields).write.mode("overwrite").parquet(f"{folder}_table")
+    finally:
+        fields.unpersist()
     rebuilt = spark.read.parquet(f"{folder}_table")
     write_extract(
         rebuilt.withColumn("target", F.regexp_replace("file", "^/+", "")),

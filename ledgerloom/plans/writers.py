@@ -11,6 +11,7 @@ whole log rather than one process per record.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,9 +128,14 @@ def ledger_writer_replay(spark: SparkSession, tables: str) -> DataFrame:
     """Replay every ledger writer call in call order: each appends one ASCII record to its file."""
     records, rejected = ledger_writes(ledger_calls(spark, tables), "ascii")
     folder = run_folder(spark, "ledger_replay")
-    rejected.write.mode("overwrite").parquet(f"{folder}_rejected")
-    placed = positions_within(records, ["target_file"], "call_seq", out="record_no")
-    return publish_with_extract(placed.select("target_file", "record_no", "call_seq", "record"), folder, 77, "append")
+    # Conformed records feed the rejects and both branches of the numbering.
+    records = records.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejected.write.mode("overwrite").parquet(f"{folder}_rejected")
+        placed = positions_within(records, ["target_file"], "call_seq", out="record_no")
+        return publish_with_extract(placed.select("target_file", "record_no", "call_seq", "record"), folder, 77, "append")
+    finally:
+        records.unpersist()
 
 
 def extract_append(spark: SparkSession, tables: str) -> DataFrame:
@@ -190,7 +196,9 @@ def trxn_writer_replay(spark: SparkSession, tables: str) -> DataFrame:
     checked.where(F.size("problems") > 0).select("call_seq", "target_file", "problems").write.mode("overwrite").parquet(
         f"{folder}_rejected"
     )
-    accepted = checked.where(F.size("problems") == 0)
+    # Accepted calls feed the rewrite cut-off, the join and both branches of
+    # the numbering: conform them once.
+    accepted = checked.where(F.size("problems") == 0).persist(StorageLevel.MEMORY_AND_DISK)
     last_rewrite = (
         accepted.where(~F.col("append")).groupBy("target_file").agg(F.max("call_seq").alias("from_seq"))
     )
@@ -208,7 +216,10 @@ def trxn_writer_replay(spark: SparkSession, tables: str) -> DataFrame:
         surviving.select("target_file", "call_seq", record.alias("record")), ["target_file"], "call_seq", out="record_no"
     )
     final = placed.select("target_file", "record_no", *layout_columns(layout, F.col("record"), "ascii"), "record")
-    return publish_with_extract(final, folder, 24, "overwrite")
+    try:
+        return publish_with_extract(final, folder, 24, "overwrite")
+    finally:
+        accepted.unpersist()
 
 
 def publish_with_extract(table: DataFrame, folder: str, record_length: int, mode: str) -> DataFrame:
