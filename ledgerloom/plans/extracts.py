@@ -519,3 +519,19 @@ SELECT file, record_no, cust_id, 0 AS slot, phone_0 AS cust_phone_no FROM ({CUST
 UNION ALL
 SELECT file, record_no, cust_id, 1 AS slot, phone_1 AS cust_phone_no FROM ({CUSTMAST_FLAT_SQL})
 """
+
+CUSTOMER_INCOME_BY_BIRTH_DECADE_SQL = f"""
+SELECT decade, count(*) AS records, count(DISTINCT cust_id) AS customers,
+       CAST(sum(cust_income) AS DECIMAL(30, 0)) AS total_income, sum(CAST(cust_income AS DOUBLE)) / count(*) AS avg_income,
+       max(cust_income) AS max_income
+FROM (
+  SELECT cust_id, cust_income,
+         CASE WHEN regexp_full_match(cust_dob, '[0-9]{{8}}') AND try_strptime(cust_dob, '%Y%m%d') IS NOT NULL
+              THEN CAST(substr(cust_dob, 1, 4) AS INTEGER) // 10 * 10 END AS decade
+  FROM ({records_sql("custmast_extract", 150)}
+        SELECT {text_sql(0, 10)} AS cust_id, {text_sql(110, 8)} AS cust_dob,
+               CAST(('0x' || substr(r, 285, 16))::UBIGINT AS BIGINT) AS cust_income
+        FROM recs)
+)
+GROUP BY decade
+"""

@@ -317,3 +317,19 @@ SELECT file, record_no, trxn_id, problems FROM (
 )
 WHERE len(problems) > 0
 """
+
+POSTING_LAG_BY_CHANNEL_SQL = f"""
+SELECT channel_code, count(*) AS records, min(lag) AS min_lag, max(lag) AS max_lag,
+       sum(CAST(lag AS DOUBLE)) / count(*) AS avg_lag,
+       min(lag) FILTER (WHERE pos >= (count_all + 1) // 2) AS median_lag,
+       count(*) FILTER (WHERE lag > 86400) AS over_one_day
+FROM (
+  SELECT channel_code, lag_seconds AS lag,
+         row_number() OVER (PARTITION BY channel_code ORDER BY lag_seconds) AS pos,
+         count(*) OVER (PARTITION BY channel_code) AS count_all
+  FROM (SELECT l.channel_code, t.lag_seconds
+        FROM ({LEDGER_RECORDS_SQL}) l JOIN ({LEDGER_TIMESTAMPS_SQL}) t ON l.file = t.file AND l.record_no = t.record_no
+        WHERE t.lag_seconds IS NOT NULL)
+)
+GROUP BY channel_code
+"""

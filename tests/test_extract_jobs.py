@@ -305,6 +305,8 @@ def test_text_and_display_columns_cover_all_records(spark, tables):
         (ledger.top_accounts_by_volume, ledger.TOP_ACCOUNTS_BY_VOLUME_SQL),
         (ledger.ledger_timestamps, ledger.LEDGER_TIMESTAMPS_SQL),
         (ledger.ledger_invalid_records, ledger.LEDGER_INVALID_RECORDS_SQL),
+        (ledger.posting_lag_by_channel, ledger.POSTING_LAG_BY_CHANNEL_SQL),
+        (extracts.customer_income_by_birth_decade, extracts.CUSTOMER_INCOME_BY_BIRTH_DECADE_SQL),
     ],
 )
 def test_listing_jobs_match_result_sql(spark, tables, job, sql):
