@@ -535,3 +535,15 @@ FROM (
 )
 GROUP BY decade
 """
+
+LATE_LANDED_FILES_SQL = f"""
+SELECT file, latest_dt, timezone('UTC', modified) AS modified,
+       CAST(floor(epoch(modified) / 86400) - epoch(CAST(latest_dt AS TIMESTAMP)) / 86400 AS INTEGER) AS days_late
+FROM (
+  SELECT t.file, max(CAST(try_strptime(t.trxn_dt, '%Y%m%d') AS DATE)) FILTER (WHERE regexp_full_match(t.trxn_dt, '[0-9]{{8}}')) AS latest_dt,
+         any_value(x.modified) AS modified
+  FROM ({TRXN_RECORDS_SQL}) t JOIN trxn_extract x ON x.path = t.file
+  GROUP BY t.file
+)
+WHERE latest_dt IS NOT NULL AND epoch(modified) > epoch(CAST(latest_dt AS TIMESTAMP)) + 3 * 86400
+"""
