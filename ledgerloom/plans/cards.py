@@ -353,3 +353,9 @@ FROM card_transactions
 WHERE client_id IN (SELECT customer_id FROM customer_status WHERE status = 'active')
 GROUP BY 1
 """
+
+CSV_SINK_READ_BACK_SQL = """
+SELECT nullif(trim(customer_id), '') AS customer_id, nullif(trim(name), '') AS name,
+       nullif(trim(country), '') AS country, nullif(trim(status), '') AS status
+FROM customer_status
+"""

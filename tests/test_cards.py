@@ -107,3 +107,13 @@ def test_heavy_hitters_and_distinct_cards(spark, data_root):
         n_rows, n_cards = want[(r.transaction_date, r.merchant_id)]
         assert r.transactions == n_rows
         assert abs(r.approx_cards - n_cards) <= 0.1 * n_cards
+
+
+def test_csv_sink_reads_back_trimmed(spark, data_root, tmp_path):
+    from ledgerloom.sources.csv import read_csv, write_csv
+
+    tables = os.path.join(data_root, "sf0.001")
+    folder = str(tmp_path / "sink")
+    write_csv(cards.customers(spark, tables), folder)
+    _, expected = duck(tables, cards.CSV_SINK_READ_BACK_SQL)
+    assert Counter(tuple(r) for r in read_csv(spark, folder, CUSTOMER_SCHEMA).collect()) == Counter(expected)
