@@ -547,3 +547,37 @@ FROM (
 )
 WHERE latest_dt IS NOT NULL AND epoch(modified) > epoch(CAST(latest_dt AS TIMESTAMP)) + 3 * 86400
 """
+
+
+def byte_hex_sql(encoding: str) -> str:
+    """A DuckDB MAP from each code point of the code page to the hex of its byte."""
+    chars = bytes(range(256)).decode(codec_name(encoding))
+    return "MAP {" + ", ".join(f"{ord(c)}: '{b:02X}'" for b, c in enumerate(chars)) + "}"
+
+
+def _encoded_text_sql(column: str, size: int) -> str:
+    ch = f"unicode(substr(rpad({column}, {size}, ' '), k + 1, 1))"
+    return f"array_to_string(list_transform(range(0, {size}), lambda k: CASE WHEN e THEN inv[{ch}] ELSE printf('%02X', {ch}) END), '')"
+
+
+EXTRACT_ROUNDTRIP_AUDIT_SQL = f"""
+SELECT file, count(*) AS records,
+       count(*) FILTER (WHERE readable AND again = r) AS reproduced,
+       count(*) FILTER (WHERE readable AND again <> r) AS differing,
+       count(*) FILTER (WHERE NOT readable) AS unreadable
+FROM (
+  SELECT file, r, trxn_id IS NOT NULL AND trxn_amnt IS NOT NULL AS readable,
+         lpad(CAST(abs(trxn_id) AS VARCHAR), 9, '0') || 'F'
+         || {_encoded_text_sql("trxn_dt", 8)} || {_encoded_text_sql("trxn_tm", 6)}
+         || lpad(replace(CAST(abs(trxn_amnt) AS VARCHAR), '.', ''), 9, '0') || CASE WHEN trxn_amnt < 0 THEN 'D' ELSE 'C' END AS again
+  FROM (
+    SELECT *, {byte_hex_sql("ebcdic")} AS inv FROM (
+      {records_sql("trxn_extract", 24)}
+      SELECT file, r, e, {packed_sql(0, 5, "INTEGER", 0)} AS trxn_id, {text_sql(5, 8)} AS trxn_dt,
+             {text_sql(13, 6)} AS trxn_tm, {packed_sql(19, 5, "DECIMAL(9, 2)", 2)} AS trxn_amnt
+      FROM recs
+    )
+  )
+)
+GROUP BY file
+"""

@@ -308,6 +308,7 @@ def test_text_and_display_columns_cover_all_records(spark, tables):
         (ledger.posting_lag_by_channel, ledger.POSTING_LAG_BY_CHANNEL_SQL),
         (extracts.customer_income_by_birth_decade, extracts.CUSTOMER_INCOME_BY_BIRTH_DECADE_SQL),
         (extracts.late_landed_files, extracts.LATE_LANDED_FILES_SQL),
+        (extracts.extract_roundtrip_audit, extracts.EXTRACT_ROUNDTRIP_AUDIT_SQL),
     ],
 )
 def test_listing_jobs_match_result_sql(spark, tables, job, sql):
