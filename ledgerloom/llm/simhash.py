@@ -162,7 +162,7 @@ def print_groups(prints: DataFrame, max_distance: int = MAX_DISTANCE, wide: bool
         "clusters",
     )
     same_key = Window.partitionBy("key")
-    shared = (
+    shared = stored(
         labelled.select("print", "cluster", "size", F.posexplode(variant_keys(F.col("print"), max_distance, wide)).alias("slot", "key"))
         .select(
             "key",
@@ -173,7 +173,8 @@ def print_groups(prints: DataFrame, max_distance: int = MAX_DISTANCE, wide: bool
             F.max("cluster").over(same_key).alias("high"),
             F.max(F.struct("size", "cluster")).over(same_key)["cluster"].alias("largest"),
         )
-        .where("low < high")
+        .where("low < high"),
+        "shared-variants",
     )
     a, b = shared.where("cluster != largest").alias("a"), shared.alias("b")
     difference = F.col("a.print").bitwiseXOR(F.col("b.print"))
