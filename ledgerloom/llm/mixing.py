@@ -20,6 +20,7 @@ gathered are blocks, of which a source has ``BLOCKS`` at most.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ SHARDS = 16
 BLOCKS = 1024
 #: Documents in a block of a small source, about.
 BLOCK_DOCUMENTS = 64
+#: A plan of at most so many blocks is sent to every task; a larger one is joined by shuffling.
+BROADCAST_BLOCKS = 200_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -139,28 +142,57 @@ def shard_quotas(blocks: DataFrame, shards: int, seed: int) -> DataFrame:
     return nodes.select(F.col("first").alias("shard"), F.inline("quotas")).select("source_no", "shard", F.col("taken").alias("quota"))
 
 
+@dataclass
+class MixPlan:
+    """Which shards get the documents of each block, and which documents of split blocks are in."""
+
+    targets: DataFrame
+    blocks: DataFrame
+    filled: DataFrame
+    seed: int
+
+    def assign(self, docs: DataFrame) -> DataFrame:
+        """``row, source_size, target, shards`` for every row of ``docs``, which ``row`` holds whole.
+
+        The plan has at most ``BLOCKS`` rows for a source, so ``docs`` usually stays where it is.
+        """
+        small = F.broadcast if self.blocks.count() <= BROADCAST_BLOCKS else lambda table: table
+        rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.col("source").alias("name"))
+        targets = self.targets.select("source", "source_no", F.col("blocks").alias("parts"))
+        placed = rows.join(small(targets), F.col("name").eqNullSafe(F.col("source"))).select(
+            "row", "id", "source_no", part_of(F.col("parts"), F.lit(self.seed), "id").alias("block")
+        )
+        filled = self.filled.select("source_no", F.col("doc_id").alias("id"), "extra")
+        given = F.when(F.col("is_split") & F.col("extra").isNull(), F.slice("shards", F.lit(1), F.col("rounds"))).otherwise(F.col("shards"))
+        return (
+            placed.join(small(self.blocks), ["source_no", "block"])
+            .join(filled, ["source_no", "id"], "left")
+            .select("row", "source_size", "target", given.alias("shards"))
+        )
+
+
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """``doc_id, source, size``: the words of every row; null texts have none."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
+    return stored(docs.select("doc_id", "source", size.alias("size")), "document-sizes")
+
+
 def plan_mix(
-    docs: DataFrame,
+    sizes: DataFrame,
     weights: Sequence[float] = WEIGHTS,
     total_share: float = TOTAL_SHARE,
     max_repeats: int = MAX_REPEATS,
     shards: int = SHARDS,
     seed: int = 0,
-) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id, size, source_size, target, taken, shards``.
+) -> MixPlan:
+    """The plan for documents of the given ``sizes`` (see :func:`document_sizes`).
 
-    ``size`` counts words, null texts having none.  ``shards`` lists the output
-    shards that get the document, one entry per copy; ``taken`` is the size
-    times their number.  Null sources are one source.  Rows with equal ids are
-    taken or left together.  An empty table gives no rows, and a source without
-    words has target 0.  Other columns of ``docs`` are not read.
+    Null sources are one source.  Rows with equal ids are taken or left
+    together.  A source without words has target 0.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    sizes = stored(docs.select("doc_id", "source", size.alias("size")), "document-sizes")
     targets = stored(source_targets(sizes, weights, total_share, max_repeats), "source-targets")
-    same_source = sizes["source"].eqNullSafe(targets["source"])
     placed = stored(
-        sizes.join(targets, same_source).select(
+        sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).select(
             "doc_id", "size", "source_no", part_of(F.col("blocks"), F.lit(seed), "doc_id").alias("block")
         ),
         "document-blocks",
@@ -201,7 +233,7 @@ def plan_mix(
             F.when(fit, F.concat(state["ids"], F.array(doc["doc_id"]))).otherwise(state["ids"]).alias("ids"),
         )
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    kind = sizes.schema["doc_id"].dataType.simpleString()
     start = F.struct(F.col("room"), F.array().cast(f"array<{kind}>").alias("ids"))
     filled = last.select("source_no", F.explode(F.aggregate("docs", start, fill, lambda s: s["ids"])).alias("doc_id"))
     extra = stored(fits.union(filled).distinct().withColumn("extra", F.lit(True)), "filled-documents")
@@ -232,22 +264,32 @@ def plan_mix(
         ),
         "mix-plan",
     )
-    given = F.when(F.col("is_split") & F.col("extra").isNull(), F.slice("shards", F.lit(1), F.col("rounds"))).otherwise(F.col("shards"))
-    return (
-        placed.join(plan, ["source_no", "block"])
-        .join(extra, ["source_no", "doc_id"], "left")
-        .select("doc_id", "size", "source_size", "target", (F.col("size") * F.size(given)).alias("taken"), given.alias("shards"))
-    )
+    return MixPlan(targets, plan, extra, seed)
 
 
 def mix_documents(docs: DataFrame, shards: int = SHARDS, seed: int = 0, **options) -> DataFrame:
-    """The mixed corpus: the columns of ``docs`` and ``shard``, one row per copy, shuffled inside each shard."""
-    copies = plan_mix(docs, shards=shards, seed=seed, **options).select("doc_id", F.posexplode("shards").alias("copy", "shard"))
-    columns = [c for c in docs.columns if c != "shard"]
-    mixed = docs.select(*columns).join(copies, "doc_id").repartition("shard")
-    return mixed.sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "doc_id", "copy")).select(*columns, "shard")
+    """The mixed corpus: the columns of ``docs`` and ``shard``, one row per copy, shuffled inside each shard.
+
+    A column of ``docs`` named ``shard`` is replaced.  An empty table gives no rows.
+    """
+    plan = plan_mix(document_sizes(docs), shards=shards, seed=seed, **options)
+    copies = plan.assign(docs).select("row", F.posexplode("shards").alias("copy", "shard")).repartition("shard")
+    mixed = copies.sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "row.doc_id", "copy"))
+    return mixed.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "shard"), "shard")
+
+
+def mixed_words(docs: DataFrame, **options) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id, size, source_size, target, taken, shards``.
+
+    ``shards`` lists the output shards that get the document, one entry per copy;
+    ``taken`` is its size times their number.  An empty table gives no rows.
+    """
+    sizes = document_sizes(docs)
+    assigned = plan_mix(sizes, **options).assign(sizes)
+    taken = F.col("row.size") * F.size("shards")
+    return assigned.select("row.doc_id", "row.size", "source_size", "target", taken.alias("taken"), "shards")
 
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:
     """How many words the training mix takes from every document, and in which shards they go."""
-    return plan_mix(documents(spark, tables))
+    return mixed_words(documents(spark, tables))
