@@ -286,7 +286,7 @@ def _tree(entries: list[_Entry]) -> _Entry:
     return root
 
 
-def _place(entry: _Entry, offset: int, usage: str):
+def _place(entry: _Entry, offset: int, usage: str, record: str | None = None):
     name = _snake(entry.name)
     usage = entry.usage if entry.usage != "display" else usage
     if entry.pic is not None:
@@ -301,9 +301,10 @@ def _place(entry: _Entry, offset: int, usage: str):
     for child in entry.children:
         if child.redefines:
             target = by_name.get(_snake(child.redefines))
-            if target is None:
+            if target is None and _snake(child.redefines) != record:
                 raise CopybookError(f"{child.name} redefines an unknown or non-sibling item {child.redefines}")
-            node = _place(child, target.offset, usage)
+            # A view of the whole record starts where the record does.
+            node = _place(child, target.offset if target else 0, usage)
         else:
             node = _place(child, pos, usage)
             pos = node.offset + _span(node)
@@ -329,5 +330,5 @@ def parse_copybook(text: str) -> Layout:
     if root.pic is not None:
         item = _place(root, 0, "display")
         return Layout(item.name, (replace(item, name=item.name),), item.size)
-    group = _place(root, 0, "display")
+    group = _place(root, 0, "display", _snake(root.name))
     return Layout(group.name, group.children, group.size)

@@ -86,7 +86,12 @@ def display_timestamp(date_value: Column, time_value: Column) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end`` (zone-less timestamps); may be negative."""
-    return F.timestamp_diff("SECOND", start, end)
+
+    def seconds(ts: Column) -> Column:
+        days = F.unix_date(ts.cast("date")).cast("bigint")
+        return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+    return seconds(end) - seconds(start)
 
 
 def utc_date(ts: Column) -> Column:

@@ -105,33 +105,63 @@ def _require(value: Column, message: str) -> Column:
     return F.when(value.isNull(), F.raise_error(F.lit(message)))
 
 
-def packed_bytes(value: Column, size: int, scale: int = 0, signed: bool = True, name: str = "field") -> Column:
+def _fitting_digits(number: Column, width: int, on_overflow: str, name: str) -> Column:
+    """The digits of a number's plain text, zero-filled on the left to ``width``.
+
+    More digits than that fail the job, or lose the high ones with ``truncate``.
+    """
+    if on_overflow not in ("raise", "truncate"):
+        raise ValueError(f"on_overflow is 'raise' or 'truncate', not {on_overflow!r}")
+    digits = F.translate(number.cast("string"), "-.", "")
+    kept = F.right(F.concat(F.lit("0" * width), digits), F.lit(width))
+    if on_overflow == "truncate":
+        return kept
+    too_long = F.length(F.ltrim(digits, F.lit("0"))) > width
+    return F.when(too_long, F.raise_error(F.concat(F.lit(f"{name} has {width} digits; this doesn't fit: "), number.cast("string")))).otherwise(kept)
+
+
+def _unsigned(value: Column, on_overflow: str, name: str) -> Column:
+    """``value`` for a field without a sign: negative numbers fail, or lose their sign with ``truncate``."""
+    if on_overflow == "truncate":
+        return F.abs(value)
+    negative = F.raise_error(F.concat(F.lit(f"{name} has no sign; this doesn't fit: "), value.cast("string")))
+    return F.when(value < 0, negative.cast("decimal(38,0)")).otherwise(value)
+
+
+def packed_bytes(
+    value: Column, size: int, scale: int = 0, signed: bool = True, name: str = "field", on_overflow: str = "raise"
+) -> Column:
     """COMP-3 bytes of a number.  A null number fails the job.
 
     Signed fields get sign nibble C (zero or positive) or D (negative);
-    unsigned ones F.  The number must already fit the field.
+    unsigned ones F.  A number that doesn't fit fails the job too, unless
+    ``on_overflow`` is ``truncate``: then high digits are dropped, as COBOL does.
     """
     nibbles = 2 * size - 1
-    # The plain text of the absolute value at the field's scale, point removed.
-    unscaled = F.translate(F.abs(value.cast(T.DecimalType(38, scale))).cast("string"), ".", "")
+    exact = value.cast(T.DecimalType(38, scale))
+    digits = _fitting_digits(exact if signed else _unsigned(exact, on_overflow, name), nibbles, on_overflow, name)
     if signed:
         sign = F.when(value < 0, F.lit("D")).otherwise(F.lit("C"))
     else:
         sign = F.lit("F")
-    packed = F.unhex(F.concat(F.lpad(unscaled, nibbles, "0"), sign))
+    packed = F.unhex(F.concat(digits, sign))
     return F.coalesce(packed, _require(value, f"null value for packed field {name}").cast("binary"))
 
 
-def display_bytes(value: Column, size: int, encoding: str, name: str = "field") -> Column:
+def display_bytes(value: Column, size: int, encoding: str, name: str = "field", on_overflow: str = "raise") -> Column:
     """PIC 9 display digits of a non-negative integer, zero-filled on the left."""
-    digits = F.lpad(value.cast(T.DecimalType(38, 0)).cast("string"), size, "0")
+    digits = _fitting_digits(_unsigned(value.cast(T.DecimalType(38, 0)), on_overflow, name), size, on_overflow, name)
     encoded = text_to_bytes(digits, encoding)
     return F.coalesce(encoded, _require(value, f"null value for display field {name}").cast("binary"))
 
 
-def binary_bytes(value: Column, size: int, name: str = "field") -> Column:
+def binary_bytes(value: Column, size: int, name: str = "field", on_overflow: str = "raise") -> Column:
     """COMP: ``size`` bytes, big-endian, of a non-negative integer."""
-    hex_text = F.lpad(F.hex(value.cast("bigint")), 2 * size, "0")
+    whole = _unsigned(value.cast("bigint"), on_overflow, name).cast("bigint")
+    hex_text = F.right(F.concat(F.lit("0" * 2 * size), F.hex(whole)), F.lit(2 * size))
+    if on_overflow == "raise" and size < 8:
+        too_large = F.raise_error(F.concat(F.lit(f"{name} has {size} bytes; this doesn't fit: "), value.cast("string")))
+        hex_text = F.when(whole >= F.lit(1 << 8 * size), too_large).otherwise(hex_text)
     return F.coalesce(F.unhex(hex_text), _require(value, f"null value for binary field {name}").cast("binary"))
 
 

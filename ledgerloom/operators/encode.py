@@ -20,23 +20,23 @@ from ..copybook import Group, Item, Layout
 from ..functions.fields import binary_bytes, display_bytes, packed_bytes, space_bytes, text_bytes
 
 
-def _item_bytes(item: Item, value: Column, encoding: str) -> Column:
+def _item_bytes(item: Item, value: Column, encoding: str, on_overflow: str) -> Column:
     if item.filler:
         return space_bytes(item.size, encoding)
     if item.kind == "text":
         return text_bytes(value, item.size, encoding)
     if item.kind == "packed":
-        return packed_bytes(value, item.size, item.scale, item.signed, item.name)
+        return packed_bytes(value, item.size, item.scale, item.signed, item.name, on_overflow)
     if item.kind == "display":
-        return display_bytes(value, item.size, encoding, item.name)
+        return display_bytes(value, item.size, encoding, item.name, on_overflow)
     if item.kind == "binary":
-        return binary_bytes(value, item.size, item.name)
+        return binary_bytes(value, item.size, item.name, on_overflow)
     raise ValueError(f"unknown field kind {item.kind}")
 
 
-def _element_bytes(node, value: Column, encoding: str) -> list[Column]:
+def _element_bytes(node, value: Column, encoding: str, on_overflow: str) -> list[Column]:
     if isinstance(node, Item):
-        return [_item_bytes(node, value, encoding)]
+        return [_item_bytes(node, value, encoding, on_overflow)]
     parts: list[Column] = []
     pos = node.offset
     for child in node.children:
@@ -45,27 +45,36 @@ def _element_bytes(node, value: Column, encoding: str) -> list[Column]:
         if child.offset > pos:
             parts.append(space_bytes(child.offset - pos, encoding))
         child_value = F.lit(None) if child.filler else value.getField(child.name)
-        parts.extend(_node_bytes(child, child_value, encoding))
+        parts.extend(_node_bytes(child, child_value, encoding, on_overflow))
         pos = child.offset + child.size * (child.occurs or 1)
     if node.offset + node.size > pos:
         parts.append(space_bytes(node.offset + node.size - pos, encoding))
     return parts
 
 
-def _node_bytes(node, value: Column, encoding: str) -> list[Column]:
+def _node_bytes(node, value: Column, encoding: str, on_overflow: str) -> list[Column]:
     if not node.occurs:
-        return _element_bytes(node, value, encoding)
+        return _element_bytes(node, value, encoding, on_overflow)
     parts = []
     for i in range(node.occurs):
         element = F.get(value, i)
-        encoded = F.concat(*_element_bytes(node, element, encoding))
+        encoded = F.concat(*_element_bytes(node, element, encoding, on_overflow))
         parts.append(F.when(element.isNull(), space_bytes(node.size, encoding)).otherwise(encoded))
     return parts
 
 
-def record_bytes(layout: Layout, encoding: str = "ebcdic", view: str | None = None, source: Column | None = None) -> Column:
+def record_bytes(
+    layout: Layout,
+    encoding: str = "ebcdic",
+    view: str | None = None,
+    source: Column | None = None,
+    on_overflow: str = "raise",
+) -> Column:
     """One binary column: the record of each row, ``layout.length`` bytes long.
 
+    A number that doesn't fit its field fails the job; with ``on_overflow="truncate"``
+    its high digits, or the sign an unsigned field can't hold, are dropped.
+
     Fields are taken from top-level columns named like the layout's items, or
     from the struct ``source`` when given.
     """
@@ -93,7 +102,7 @@ def record_bytes(layout: Layout, encoding: str = "ebcdic", view: str | None = No
                 value = F.col(node.name)
         else:
             value = F.col(node.name)
-        parts.extend(_node_bytes(node, value, encoding))
+        parts.extend(_node_bytes(node, value, encoding, on_overflow))
         pos = node.offset + node.size * (node.occurs or 1)
     if layout.length > pos:
         parts.append(space_bytes(layout.length - pos, encoding))
@@ -106,6 +115,7 @@ def encode_records(
     encoding: str = "ebcdic",
     keep: tuple[str, ...] = ("file", "record_no"),
     view: str | None = None,
+    on_overflow: str = "raise",
 ) -> DataFrame:
     """``(*keep, record)``: each row packed into one record of ``layout``."""
-    return df.select(*[F.col(c) for c in keep], record_bytes(layout, encoding, view).alias("record"))
+    return df.select(*[F.col(c) for c in keep], record_bytes(layout, encoding, view, on_overflow=on_overflow).alias("record"))

@@ -22,6 +22,7 @@ from ..layouts import custmast_layout, trxn_layout
 from ..operators.decode import computed_once, layout_columns
 from ..operators.encode import encode_records, record_bytes
 from ..operators.transcode import transcode_records
+from ..sources.extract_sink import source_files
 from ..sources.extracts import encoding_flag, read_extract, read_fixed_length, resolve_record_length, write_extract
 from ..sources.landing import FILE_COLUMNS, cut_records, file_length_audit, is_ebcdic_path, read_landed_files, rejected_files
 from ..workspace import run_folder, source_table
@@ -48,7 +49,7 @@ def in_folder(files: DataFrame, encoding: str) -> DataFrame:
 
 def publish_rejects(files: DataFrame, record_length: int, folder: str) -> None:
     """Write the files that are not a whole number of records, with reasons."""
-    rejected_files(files, record_length).coalesce(1).write.mode("overwrite").parquet(folder)
+    rejected_files(files, record_length).write.mode("overwrite").parquet(folder)
     log.info("rejected extract files listed in %s", folder)
 
 
@@ -88,6 +89,7 @@ def convert_folder(
     file's folder name.
     """
     length = resolve_record_length(layout, record_length)
+    source_files(folder)  # a missing input must not cost the earlier output
     raw = read_fixed_length(spark, folder, length, split_bytes)
     decoded = raw.select("file", "record_no", *layout_columns(layout, F.col("record"), encoding_flag(encoding)))
     decoded.write.mode("overwrite").parquet(output)
@@ -201,8 +203,8 @@ def late_landed_files(spark: SparkSession, tables: str) -> DataFrame:
         .groupBy("file", "modified")
         .agg(F.max("dt").alias("latest_dt"))
     )
-    deadline = (F.unix_date(F.col("latest_dt")).cast("bigint") + 3) * 86400
-    return latest.where(F.unix_seconds(F.col("modified")) > deadline).select(
+    deadline = (F.unix_date(F.col("latest_dt")).cast("bigint") + 3) * 86_400_000_000
+    return latest.where(F.unix_micros(F.col("modified")) > deadline).select(
         "file",
         "latest_dt",
         "modified",
@@ -259,7 +261,9 @@ def extract_roundtrip_audit(spark: SparkSession, tables: str) -> DataFrame:
     ebcdic = is_ebcdic_path(F.col("file"))
     typed = raw.select("file", "record", ebcdic.alias("ebcdic"), *layout_columns(layout, F.col("record"), ebcdic))
     readable = F.col("trxn_id").isNotNull() & F.col("trxn_amnt").isNotNull()
-    again = F.when(F.col("ebcdic"), record_bytes(layout, "ebcdic")).otherwise(record_bytes(layout, "ascii"))
+    again = F.when(F.col("ebcdic"), record_bytes(layout, "ebcdic", on_overflow="truncate")).otherwise(
+        record_bytes(layout, "ascii", on_overflow="truncate")
+    )
     checked = typed.select("file", readable.alias("readable"), F.when(readable, again == F.col("record")).alias("same"))
     return checked.groupBy("file").agg(
         F.count(F.lit(1)).alias("records"),

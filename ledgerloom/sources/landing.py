@@ -96,27 +96,12 @@ def accepted_files(files: DataFrame, record_length: int) -> DataFrame:
     return files.where((F.col("length") > 0) & (F.col("length") % record_length == 0))
 
 
-def spread_files(files: DataFrame) -> DataFrame:
-    """Give a listing at least one partition per core before files are cut.
-
-    A large landing area is read as many partitions already and is returned
-    as it is; only a listing that arrives in fewer partitions than the
-    session's parallelism (a few files, or a table stored as one row group)
-    is redistributed by path, which moves at most that small input.
-    """
-    if files.isStreaming:
-        return files
-    parallelism = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= parallelism:
-        return files
-    return files.repartition(parallelism, "path")
-
-
 def cut_records(
     files: DataFrame,
     record_length: int,
     keep: tuple[str, ...] = (),
     batch_records: int = DEFAULT_BATCH_RECORDS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Cut accepted files into ``(file, record_no, record, *keep)`` rows.
 
@@ -124,9 +109,14 @@ def cut_records(
     yield nothing; report them with :func:`rejected_files`.  Each file is cut
     where it is read, as zero-copy Arrow slices of at most ``batch_records``
     records; the decoding that follows is built-in expressions again.
+
+    Files stay in the tasks that read them.  ``partitions`` deals them out anew,
+    contents included, which pays for a few large files in one table partition.
     """
     arrow_cut.ship_by_value()
-    listing = spread_files(accepted_files(files, record_length).select("path", "content", *keep))
+    listing = accepted_files(files, record_length).select("path", "content", *keep)
+    if partitions:
+        listing = listing.repartition(partitions, "path")
     out_schema = T.StructType(
         [
             T.StructField("file", T.StringType(), False),

@@ -182,10 +182,11 @@ def windowed_merchant_counts_stream(
     dropped, which is what bounds the state.  Rows without a readable
     date-time cannot be placed in a window and are not counted.
     """
+    # Read as UTC, so that windows don't shift with the session's clock changes.
+    text = F.regexp_replace(F.col("date"), "T", " ")
+    in_utc = F.concat(F.when(F.length(text) == 10, F.concat(text, F.lit(" 00:00:00"))).otherwise(text), F.lit("Z"))
     timed = cards.select(
-        F.when(card_date(F.col("date")).isNotNull(), F.try_to_timestamp(F.regexp_replace(F.col("date"), "T", " "))).alias(
-            "event_time"
-        ),
+        F.when(card_date(F.col("date")).isNotNull(), F.try_to_timestamp(in_utc)).alias("event_time"),
         "merchant_id",
     ).where(F.col("event_time").isNotNull())
     counts = (

@@ -137,3 +137,20 @@ def test_unsuitable_encodings_are_rejected(name):
 
     with pytest.raises(ValueError):
         codec_name(name)
+
+
+@pytest.mark.parametrize(
+    ("write", "value", "kept"),
+    [
+        (lambda c, mode: packed_bytes(c, 5, 0, False, "id", mode), 12345678901, "345678901F"),
+        (lambda c, mode: packed_bytes(c, 5, 2, True, "amount", mode), -12345678901, "567890100D"),
+        (lambda c, mode: packed_bytes(c, 5, 0, False, "id", mode), -7, "000000007F"),
+        (lambda c, mode: display_bytes(c, 4, "ascii", "count", mode), 12345, "32333435"),
+        (lambda c, mode: display_bytes(c, 4, "ascii", "count", mode), -12, "30303132"),
+        (lambda c, mode: binary_bytes(c, 2, "number", mode), 65537, "0001"),
+    ],
+)
+def test_numbers_that_do_not_fit(spark, write, value, kept):
+    assert bytes(one(spark, value, T.LongType(), lambda c: write(c, "truncate"))).hex().upper() == kept
+    with pytest.raises(Exception, match="doesn't fit"):
+        one(spark, value, T.LongType(), lambda c: write(c, "raise"))
