@@ -21,6 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerloom.llm.tables import documents, stored, texts_of
 from ledgerloom.workspace import source_table
@@ -83,19 +84,37 @@ def text_counts(text: str) -> tuple[int, ...]:
     )
 
 
+def _counted(texts: list[str]) -> list[pa.Array]:
+    """One array for each of ``COUNTS``."""
+    return [pa.array(column) for column in np.array([text_counts(text) for text in texts], np.int64).reshape(-1, len(COUNTS)).T]
+
+
 def document_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and the ``COUNTS`` of every row's whole text; null counts as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counted = np.array([text_counts(text) for text in texts_of(batch, text_col)], np.int64).reshape(-1, len(COUNTS))
-            yield pa.RecordBatch.from_arrays([batch.column(id_col), *map(pa.array, counted.T)], names=[id_col, *COUNTS])
+            yield pa.RecordBatch.from_arrays([batch.column(id_col), *_counted(texts_of(batch, text_col))], names=[id_col, *COUNTS])
 
     rows = docs.select(id_col, text_col)
     kind = rows.schema[id_col].dataType.simpleString()
     return rows.mapInArrow(run, f"`{id_col}` {kind}, " + ", ".join(f"{c} bigint" for c in COUNTS))
 
 
+def rows_with_statistics(docs: DataFrame) -> DataFrame:
+    """``row``, which holds a row of ``docs`` whole, and the ``COUNTS`` of its ``text``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = batch.column("row")
+            texts = [text or "" for text in row.field("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([row, *_counted(texts)], names=["row", *COUNTS])
+
+    rows = docs.select(F.struct("*").alias("row"))
+    schema = StructType([*rows.schema, *(StructField(c, LongType()) for c in COUNTS)])
+    return rows.mapInArrow(run, schema)
+
+
 def features() -> dict[str, Column]:
     """Shares and means that rules may test, from the columns of :func:`document_statistics`."""
     words, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
@@ -224,34 +243,57 @@ def first_matching_rule(rules: list[Rule]) -> Column:
     return verdict
 
 
+def base_failed() -> Column:
+    """Whether a text is too short or repeats itself too much for any training set."""
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+
+
+def labelled_sample(labels: DataFrame, max_labelled: int) -> DataFrame:
+    """``doc_id, quality`` of at most ``max_labelled`` labels, chosen by a hash of their ids; null labels are ignored."""
+    known = labels.select("doc_id", "quality").where("doc_id is not null and quality is not null").distinct()
+    return stored(known.orderBy(F.xxhash64("doc_id"), "quality").limit(max_labelled), "labels")
+
+
+def learn_rules(counted: DataFrame, sample: DataFrame, max_labelled: int, min_precision: float) -> list[Rule]:
+    """The decision list for the labelled rows among ``counted`` (see :func:`document_statistics`)."""
+    names = features()
+    labelled = (
+        counted.join(F.broadcast(sample), "doc_id")
+        .orderBy(F.xxhash64("doc_id"), "quality", *COUNTS)
+        .limit(max_labelled)
+        .select("quality", *(column.alias(name) for name, column in names.items()))
+        .toPandas()
+    )
+    return learn_decision_list(labelled[list(names)], labelled["quality"].to_numpy() == 0, min_precision)
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, min_precision: float = 0.9) -> DataFrame:
     """Statistics and verdict for every row of ``docs``: ``doc_id``, counts, ``base_failed``, ``rule``, ``kept``.
 
     ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad); null labels are
-    ignored.  At most ``max_labelled`` labelled documents are used for learning.
+    ignored.  At most ``max_labelled`` labels are used for learning.
     A null or empty text has no words and fails the base rule.  Repeated rows
     each get their verdict, an empty table gives no rows, and without labels
     only the base rule rejects.
     """
     counted = stored(document_statistics(docs), "text-statistics")
-    names = features()
-    labelled = (
-        counted.join(labels.select("doc_id", "quality").where("quality is not null").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "quality")
-        .limit(max_labelled)
-        .select("quality", *(column.alias(name) for name, column in names.items()))
-        .toPandas()
-    )
-    rules = learn_decision_list(labelled[list(names)], labelled["quality"].to_numpy() == 0, min_precision)
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return counted.select("*", failed.alias("base_failed"), first_matching_rule(rules).alias("rule")).withColumn(
+    rules = learn_rules(counted, labelled_sample(labels, max_labelled), max_labelled, min_precision)
+    return counted.select("*", base_failed().alias("base_failed"), first_matching_rule(rules).alias("rule")).withColumn(
         "kept", ~F.col("base_failed") & F.col("rule").isNull()
     )
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that the rules reject."""
-    return docs.join(score_quality(docs, labels).where("kept").select("doc_id"), "doc_id", "left_semi")
+def drop_low_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, min_precision: float = 0.9) -> DataFrame:
+    """``docs`` without the rows that :func:`score_quality` doesn't keep.
+
+    The rules are learned from the labelled documents first.  Then every row is
+    judged where it lies, so texts aren't shuffled, and rows with a null or repeated id
+    each get their own verdict.
+    """
+    sample = labelled_sample(labels, max_labelled)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample.select("doc_id")), "doc_id", "left_semi")
+    rules = learn_rules(document_statistics(labelled), sample, max_labelled, min_precision)
+    return rows_with_statistics(docs).where(~base_failed() & first_matching_rule(rules).isNull()).select("row.*")
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

@@ -210,9 +210,14 @@ def near_duplicates(
 
 
 def first_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` without near duplicates: of each group, the document with the smallest ``doc_id`` stays."""
+    """``docs`` without near duplicates: of each group, the document with the smallest ``doc_id`` stays.
+
+    Rows that share an id stay or go together, and rows without an id stay: no id says which of them to drop.
+    """
     groups = near_duplicates(docs, shingle_words, max_distance)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    is_first = F.bool_or(F.col("doc_id") == F.col("component_id"))
+    others = groups.groupBy("doc_id").agg(is_first.alias("is_first")).where("not is_first").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
