@@ -204,7 +204,8 @@ def near_duplicates(
     distinct = stored(prints.groupBy("print").agg(F.min(id_col).alias("smallest")), "distinct-fingerprints")
     groups = stored(print_groups(distinct.select("print"), max_distance), "fingerprint-groups")
     named = distinct.join(groups, "print")
-    names = named.groupBy("root").agg(F.min("smallest").alias("component_id"))
+    # Written first: joined to a finished table, a group with very many fingerprints can be split over tasks.
+    names = stored(named.groupBy("root").agg(F.min("smallest").alias("component_id")), "group-names")
     components = stored(named.join(names, "root").select("print", "component_id"), "components")
     return prints.join(components, "print").select(id_col, "print", "component_id")
 
