@@ -76,43 +76,50 @@ def route_of(rec_type: Column) -> Column:
     return route
 
 
+def write_routed(fields: DataFrame, folder: str) -> DataFrame:
+    """Write decoded records once, as the ``route=`` partitions of ``folder``, and read them back."""
+    routed = fields.withColumn("route", route_of(F.col("rec_type")))
+    routed.write.mode("overwrite").partitionBy("route").parquet(folder)
+    return routed.sparkSession.read.schema(routed.schema).parquet(folder)
+
+
 def split_record_types(spark: SparkSession, tables: str) -> DataFrame:
     """Route every feed record to the header, detail, trailer or reject table.
 
     One pass writes all four tables, as the ``route=`` partitions of one
-    folder; the routing itself is returned.
+    folder; the routing is read from them.
     """
-    routed = feed_fields(landed(spark, tables, FEED), with_record=True).withColumn("route", route_of(F.col("rec_type")))
-    routed.write.mode("overwrite").partitionBy("route").parquet(run_folder(spark, "feed_routes"))
-    return routed.select("file", "record_no", "rec_type", "route")
+    fields = feed_fields(landed(spark, tables, FEED), with_record=True)
+    return write_routed(fields, run_folder(spark, "feed_routes")).select("file", "record_no", "rec_type", "route")
 
 
 def counted_codes(fields: DataFrame) -> Column:
     return trim_counted(F.col("all_codes"), F.col("txn_count"), SLOTS)
 
 
-def feed_to_parquet(spark: SparkSession, tables: str) -> DataFrame:
-    """Write typed header, detail, trailer and reject tables; return the detail table.
+def write_feed_tables(fields: DataFrame, folder: str) -> DataFrame:
+    """Write typed header, detail, trailer and reject tables below ``folder``; return all decoded records.
 
-    The decoded records are persisted for the four writes, so the files are
-    cut and decoded once.
+    The files are cut and decoded once, into ``records``; each typed table
+    then reads its own partition of that.
     """
-    folder = run_folder(spark, "feed_tables")
-    fields = feed_fields(landed(spark, tables, FEED), with_record=True).persist(StorageLevel.MEMORY_AND_DISK)
-    kind = F.col("rec_type")
-    tables_out = {
-        "header": fields.where(kind == "H").select("file", "record_no", "feed_name", "bus_date", "run_time"),
-        "detail": fields.where(kind == "D").select(
-            "file", "record_no", "acct_id", "txn_count", counted_codes(fields).alias("txn_codes"), "amount"
-        ),
-        "trailer": fields.where(kind == "T").select("file", "record_no", "record_count", "total_amount"),
-        "reject": fields.where(~kind.isin("H", "D", "T")).select("file", "record_no", "rec_type", "record"),
+    records = write_routed(fields, f"{folder}/records")
+    columns = {
+        "header": ["feed_name", "bus_date", "run_time"],
+        "detail": ["acct_id", "txn_count", counted_codes(records).alias("txn_codes"), "amount"],
+        "trailer": ["record_count", "total_amount"],
+        "reject": ["rec_type", "record"],
     }
-    try:
-        for name, table in tables_out.items():
-            table.write.mode("overwrite").parquet(f"{folder}/{name}")
-    finally:
-        fields.unpersist()
+    for route, values in columns.items():
+        table = records.where(F.col("route") == route).select("file", "record_no", *values)
+        table.write.mode("overwrite").parquet(f"{folder}/{route}")
+    return records
+
+
+def feed_to_parquet(spark: SparkSession, tables: str) -> DataFrame:
+    """Write typed header, detail, trailer and reject tables; return the detail table."""
+    folder = run_folder(spark, "feed_tables")
+    write_feed_tables(feed_fields(landed(spark, tables, FEED), with_record=True), folder)
     return spark.read.parquet(f"{folder}/detail")
 
 
@@ -217,24 +224,17 @@ def reconcile(fields: DataFrame, files: DataFrame) -> DataFrame:
 def feed_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     """Reconcile every feed file against its trailer and report each break.
 
-    Writes the report and a rejects table of records of unknown type; returns
-    the report.
+    Splits the feeds into header, detail, trailer and reject tables, the last
+    with the records' bytes, and writes the report next to them; returns the report.
     """
     files = landed(spark, tables, FEED)
-    # Both outputs read the decoded records, so they are decoded once.
-    fields = feed_fields(files).persist(StorageLevel.MEMORY_AND_DISK)
     folder = run_folder(spark, "feed_reconciliation")
-    report = reconcile(fields, files).select(
+    records = write_feed_tables(feed_fields(files, with_record=True), folder)
+    report = reconcile(records, files).select(
         "file", "feed_name", "bus_date", "headers", "details", "trailers", "others",
         "detail_total", F.col("trailer_count").cast("int"), "trailer_total", "issues",
     )
-    try:
-        report.write.mode("overwrite").parquet(f"{folder}/report")
-        fields.where(~F.col("rec_type").isin("H", "D", "T")).select("file", "record_no", "rec_type").write.mode(
-            "overwrite"
-        ).parquet(f"{folder}/rejects")
-    finally:
-        fields.unpersist()
+    report.write.mode("overwrite").parquet(f"{folder}/report")
     return spark.read.parquet(f"{folder}/report")
 
 
