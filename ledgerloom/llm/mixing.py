@@ -19,6 +19,7 @@ gathered are blocks, of which a source has ``BLOCKS`` at most.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -37,6 +38,8 @@ BLOCKS = 1024
 BLOCK_DOCUMENTS = 64
 #: A plan of at most so many blocks is sent to every task; a larger one is joined by shuffling.
 BROADCAST_BLOCKS = 200_000
+#: Words in one file of a shard, about; a larger shard is written as several files, by several tasks.
+FILE_WORDS = 16_000_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -267,14 +270,20 @@ def plan_mix(
     return MixPlan(targets, plan, extra, seed)
 
 
-def mix_documents(docs: DataFrame, shards: int = SHARDS, seed: int = 0, **options) -> DataFrame:
+def mix_documents(docs: DataFrame, shards: int = SHARDS, seed: int = 0, file_words: int = FILE_WORDS, **options) -> DataFrame:
     """The mixed corpus: the columns of ``docs`` and ``shard``, one row per copy, shuffled inside each shard.
 
+    A shard falls into random parts of about ``file_words`` words, each shuffled by
+    one task, so tasks don't grow with the corpus.
     A column of ``docs`` named ``shard`` is replaced.  An empty table gives no rows.
     """
-    plan = plan_mix(document_sizes(docs), shards=shards, seed=seed, **options)
-    copies = plan.assign(docs).select("row", F.posexplode("shards").alias("copy", "shard")).repartition("shard")
-    mixed = copies.sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "row.doc_id", "copy"))
+    sizes = document_sizes(docs)
+    plan = plan_mix(sizes, shards=shards, seed=seed, **options)
+    mixed_total = plan.targets.agg(F.coalesce(F.sum("target"), F.lit(0.0))).first()[0]
+    files = max(math.ceil(mixed_total / (shards * file_words)), 1)
+    copies = plan.assign(docs).select("row", F.posexplode("shards").alias("copy", "shard"))
+    dealt = copies.withColumn("file", part_of(F.lit(files), F.lit(seed + 2), "row.doc_id", "copy")).repartition("shard", "file")
+    mixed = dealt.sortWithinPartitions("shard", "file", F.xxhash64(F.lit(seed), "row.doc_id", "copy"))
     return mixed.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "shard"), "shard")
 
 
