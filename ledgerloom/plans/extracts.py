@@ -226,7 +226,7 @@ def rebuild_ebcdic_extract(spark: SparkSession, tables: str) -> DataFrame:
     )
     out.write.mode("overwrite").parquet(f"{folder}_table")
     written = spark.read.parquet(f"{folder}_table")
-    write_extract(written, folder, 24, "overwrite", target_col="target_path", order_col="record_no")
+    write_extract(written, folder, 24, "overwrite", target_col="target_path", position_col="record_no")
     return written
 
 

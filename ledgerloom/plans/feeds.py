@@ -334,7 +334,7 @@ def feed_writer(spark: SparkSession, tables: str) -> DataFrame:
         80,
         "overwrite",
         target_col="target",
-        order_col="record_no",
+        position_col="record_no",
     )
     return rebuilt
 

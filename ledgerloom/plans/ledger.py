@@ -71,21 +71,22 @@ def _typed_sum(condition) -> F.Column:
     return F.coalesce(F.sum(F.when(condition, F.col("trxn_amt"))), F.lit(0)).cast(MONEY)
 
 
-def ledger_channel_daily_totals(spark: SparkSession, tables: str) -> DataFrame:
-    """Count, debit and credit totals per posting date, currency and channel."""
+def channel_totals(records: DataFrame) -> DataFrame:
+    """Count, debit and credit totals of ledger records per posting date, currency and channel."""
     kind = F.col("trxn_type")
-    return (
-        ledger_records(spark, tables)
-        .groupBy("post_date", "currency_code", "channel_code")
-        .agg(
-            F.count(F.lit(1)).alias("transactions"),
-            _typed_sum(kind == "D").alias("debit_total"),
-            _typed_sum(kind == "C").alias("credit_total"),
-            F.count_if(~kind.isin("D", "C")).alias("other_type"),
-        )
+    return records.groupBy("post_date", "currency_code", "channel_code").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        _typed_sum(kind == "D").alias("debit_total"),
+        _typed_sum(kind == "C").alias("credit_total"),
+        F.count_if(~kind.isin("D", "C")).alias("other_type"),
     )
 
 
+def ledger_channel_daily_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Channel totals of all landed ledger records."""
+    return channel_totals(ledger_records(spark, tables))
+
+
 def account_net_positions(spark: SparkSession, tables: str) -> DataFrame:
     """Credits minus debits per account and currency over all ledger records."""
     kind = F.col("trxn_type")

@@ -237,7 +237,7 @@ def publish_with_extract(table: DataFrame, folder: str, record_length: int, mode
         record_length,
         mode,
         target_col="target",
-        order_col="record_no",
+        position_col="record_no",
     )
     return written
 

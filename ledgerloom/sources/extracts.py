@@ -21,6 +21,10 @@ from . import extract_sink
 from .landing import LISTING_SCHEMA, cut_records, is_ebcdic_path
 
 
+# Records of one target file that one task writes.
+TASK_RECORDS = 1 << 20
+
+
 def resolve_record_length(layout: Layout, record_length: int | None) -> int:
     """The physical record length: the layout's, or a longer override (trailing padding)."""
     if record_length is None:
@@ -56,32 +60,42 @@ def write_extract(
     mode: str = "overwrite",
     target_col: str | None = None,
     order_col: str | None = None,
+    position_col: str | None = None,
 ) -> None:
     """Write the binary ``record`` column as an undelimited extract folder.
 
     With ``target_col`` every distinct value becomes one file (a relative
-    path), written in ``order_col`` order.  ``mode`` is ``overwrite`` or
+    path), written by one task in ``order_col`` order.  If ``position_col``
+    numbers each file's records from 0 instead, a large file is written by
+    several tasks, ``TASK_RECORDS`` records each.  ``mode`` is ``overwrite`` or
     ``append``; anything else is rejected rather than guessed.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"unknown write mode {mode!r}: use 'overwrite' or 'append'")
     spark = records.sparkSession
     extract_sink.register(spark)
-    if target_col:
-        rows = records.select(F.col(target_col).cast("string").alias("target"), "record", *([order_col] if order_col else []))
-        rows = rows.repartition("target")
-        rows = rows.sortWithinPartitions("target", *([order_col] if order_col else []))
+    extract_sink.mounted_path(folder)
+    target = F.col(target_col).cast("string") if target_col else F.lit(None).cast("string")
+    rows = records.withColumn("target", target)
+    if position_col:
+        rows = rows.withColumn("position", F.col(position_col).cast("bigint"))
+        rows = rows.select("target", "position", "record").repartition("target", F.floor(F.col("position") / TASK_RECORDS))
+        rows = rows.sortWithinPartitions("target", "position")
     else:
-        rows = records.select(F.lit(None).cast("string").alias("target"), "record")
+        order = [order_col] if order_col else []
+        rows = rows.select("target", "record", *order)
+        if target_col:
+            rows = rows.repartition("target").sortWithinPartitions("target", *order)
+        rows = rows.select("target", "record")
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     generation = f"gen-{stamp}-{uuid.uuid4().hex[:8]}"
     (
-        rows.select("target", "record")
-        .write.format("fixedlength")
+        rows.write.format("fixedlength")
         .mode(mode)
         .option("path", folder)
         .option("record_length", str(record_length))
         .option("generation", generation)
+        .option("placed", "true" if position_col else "false")
         .save()
     )
 

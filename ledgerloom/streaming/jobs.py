@@ -10,16 +10,16 @@ Sinks are chosen so that a restart never writes a row twice:
 
 * stateless record ingest uses the Parquet file sink, whose commit log makes
   each batch's files visible exactly once;
-* per-file reconciliation and running aggregates use ``foreachBatch`` and
+* per-file reconciliation and running totals use ``foreachBatch`` and
   write each batch to its own ``batch_id=<n>`` folder in overwrite mode, so a
-  replayed batch replaces its own earlier attempt.  Aggregates are written in
-  update mode (only changed keys); :func:`read_upserts` returns the latest row
-  of every key.
+  replayed batch replaces its own earlier attempt.  A batch holds the counts and
+  sums of its own rows only, which :func:`read_totals` adds up, so the stream
+  keeps no state however many keys there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ from ..copybook import Layout
 from ..functions.dates import card_date
 from ..plans.cards import count_by_date_and_merchant
 from ..plans.feeds import feed_fields, reconcile
+from ..plans.ledger import channel_totals
 from ..sources.csv import CARD_TRANSACTION_SCHEMA
 from ..sources.extracts import read_extract
 from ..sources.landing import LISTING_SCHEMA, rejected_files
@@ -100,54 +101,34 @@ def ingest_extracts(
     return [_run(main, once), _run(bad, once)]
 
 
-def _batch_writer(output: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/{BATCH_COLUMN}={batch_id}")
-
-    return write
+def write_batch_totals(
+    rows: DataFrame, totals: Callable[[DataFrame], DataFrame], output: str, checkpoint: str, once: bool = True
+) -> StreamingQuery:
+    """Write ``totals`` of every batch's rows to a folder of its own."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        totals(batch).write.mode("overwrite").parquet(f"{output}/{BATCH_COLUMN}={batch_id}")
 
-def write_upserts(aggregate: DataFrame, output: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Run a streaming aggregate in update mode, one folder of changed keys per batch."""
-    writer = (
-        aggregate.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(output))
-        .option("checkpointLocation", checkpoint)
-    )
-    return _run(writer, once)
+    return _run(rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), once)
 
 
-def read_upserts(spark: SparkSession, output: str, keys: Sequence[str]) -> DataFrame:
-    """The current value of every key: its row from the latest batch that changed it."""
+def read_totals(spark: SparkSession, output: str, keys: Sequence[str]) -> DataFrame:
+    """The totals of every key over all batches written so far."""
     df = spark.read.parquet(output)
-    values = [c for c in df.columns if c not in keys and c != BATCH_COLUMN]
-    latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
-    return df.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    values = [f for f in df.schema if f.name not in keys and f.name != BATCH_COLUMN]
+    return df.groupBy(*keys).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in values])
 
 
 def daily_merchant_counts_stream(cards: DataFrame, output: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Running per-date, per-merchant counts; late rows still count (no watermark)."""
-    return write_upserts(count_by_date_and_merchant(cards, strict=False), output, checkpoint, once)
+    """Running per-date, per-merchant counts; rows count however late they are."""
+    return write_batch_totals(cards, lambda batch: count_by_date_and_merchant(batch, strict=False), output, checkpoint, once)
 
 
 def ledger_channel_totals_stream(
     listings: DataFrame, layout: Layout, output: str, checkpoint: str, once: bool = True
 ) -> StreamingQuery:
     """Running debit and credit totals per posting date, currency and channel."""
-    records = read_extract(listings, layout)
-    kind = F.col("trxn_type")
-    money = T.DecimalType(19, 2)
-
-    def total(cond):
-        return F.coalesce(F.sum(F.when(cond, F.col("trxn_amt"))), F.lit(0)).cast(money)
-
-    agg = records.groupBy("post_date", "currency_code", "channel_code").agg(
-        F.count(F.lit(1)).alias("transactions"),
-        total(kind == "D").alias("debit_total"),
-        total(kind == "C").alias("credit_total"),
-        F.count_if(~kind.isin("D", "C")).alias("other_type"),
-    )
-    return write_upserts(agg, output, checkpoint, once)
+    return write_batch_totals(listings, lambda batch: channel_totals(read_extract(batch, layout)), output, checkpoint, once)
 
 
 def feed_reconciliation_stream(listings: DataFrame, output: str, checkpoint: str, once: bool = True) -> StreamingQuery:

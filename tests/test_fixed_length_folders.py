@@ -9,7 +9,8 @@ from ledgerloom.copybook import parse_copybook
 from ledgerloom.functions.dates import seconds_between
 from ledgerloom.layouts import trxn_layout
 from ledgerloom.plans.extracts import convert_folder
-from ledgerloom.sources.extracts import read_fixed_length, write_extract
+from ledgerloom.sources import extracts
+from ledgerloom.sources.extracts import read_extract_folder, read_fixed_length, write_extract
 
 
 def records(spark, count):
@@ -39,6 +40,20 @@ def test_more_targets_than_open_files(spark, tmp_path):
     assert read_fixed_length(spark, folder, 24).count() == 3000
 
 
+def test_one_large_target_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(extracts, "TASK_RECORDS", 100)
+    rows = records(spark, 3000).withColumn("target", F.lit("hot/F.dat")).withColumn("at", F.substring("record", 1, 24).cast("string").cast("int"))
+    folder = str(tmp_path / "hot")
+    write_extract(rows, folder, 24, "overwrite", target_col="target", position_col="at")
+    [file] = read_extract_folder(spark, folder).collect()
+    assert bytes(file.content) == b"".join(b"%024d" % i for i in range(3000))
+    with pytest.raises(Exception, match="positions of target file"):
+        write_extract(rows.where("at != 7"), folder, 24, "overwrite", target_col="target", position_col="at")
+    assert read_fixed_length(spark, folder, 24).count() == 3000
+    with pytest.raises(ValueError, match="mounted"):
+        write_extract(rows, "s3a://bucket/folder", 24, "overwrite")
+
+
 def test_views_may_redefine_the_whole_record():
     layout = parse_copybook(
         """

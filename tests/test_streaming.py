@@ -64,7 +64,7 @@ def test_running_counts_equal_batch_after_restarts(spark, tables, tmp_path):
 
     land(rows, f"{root}/landing", "_order", run)
     run()
-    got = Counter(tuple(r) for r in jobs.read_upserts(spark, f"{root}/counts", ["transaction_date", "merchant_id"]).collect())
+    got = Counter(tuple(r) for r in jobs.read_totals(spark, f"{root}/counts", ["transaction_date", "merchant_id"]).collect())
     want = Counter(tuple(r) for r in cards.daily_merchant_counts_lenient(spark, tables).collect())
     assert got == want
 
@@ -78,7 +78,7 @@ def test_ledger_totals_and_feed_reconciliation_streams(spark, tables, tmp_path):
 
     land(extracts.landed(spark, tables, "ledger_extract"), f"{root}/ledger_landing", "modified", run_ledger)
     keys = ["post_date", "currency_code", "channel_code"]
-    got = Counter(tuple(r) for r in jobs.read_upserts(spark, f"{root}/totals", keys).collect())
+    got = Counter(tuple(r) for r in jobs.read_totals(spark, f"{root}/totals", keys).collect())
     assert got == Counter(tuple(r) for r in ledger.ledger_channel_daily_totals(spark, tables).collect())
 
     def run_feeds():
