@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from ..functions.dates import card_date, card_date_strict, card_date_time_fields
 from ..operators.ranking import top_k_per_group
 from ..sources.csv import CARD_TRANSACTION_SCHEMA, CUSTOMER_SCHEMA, read_csv, write_csv
-from ..workspace import source_table
+from ..workspace import run_folder, source_table
 
 CARDS = "card_transactions"
 CUSTOMERS = "customer_status"
@@ -52,14 +52,22 @@ def recode_status(df: DataFrame) -> DataFrame:
     return df.withColumn("status", recoded_status(F.col("status")))
 
 
+def _written_once(result: DataFrame, output_path: str) -> DataFrame:
+    """Compute ``result`` into a table, write that as CSV and return it."""
+    folder = run_folder(result.sparkSession, "csv_job_result")
+    result.write.parquet(folder)
+    table = result.sparkSession.read.schema(result.schema).parquet(folder)
+    write_csv(table, output_path)
+    return table
+
+
 def active_customers_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """The customer job, file to file: read CSV, keep exactly 'active', recode, write CSV.
 
     Returns the rows it wrote (before the CSV writer trims surrounding spaces).
     """
     kept = recode_status(filter_status(read_csv(spark, input_path, CUSTOMER_SCHEMA)))
-    write_csv(kept, output_path)
-    return kept
+    return _written_once(kept, output_path)
 
 
 def status_filter(spark: SparkSession, tables: str, value: str = "active") -> DataFrame:
@@ -116,8 +124,7 @@ def daily_merchant_counts_job(spark: SparkSession, input_path: str, output_path:
     Returns the counts it wrote.
     """
     counts = count_by_date_and_merchant(read_csv(spark, input_path, CARD_TRANSACTION_SCHEMA), strict)
-    write_csv(counts, output_path)
-    return counts
+    return _written_once(counts, output_path)
 
 
 def daily_merchant_counts_lenient(spark: SparkSession, tables: str) -> DataFrame:

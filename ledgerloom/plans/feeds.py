@@ -52,7 +52,8 @@ def feed_fields(files: DataFrame, with_record: bool = False) -> DataFrame:
         "file",
         "record_no",
         *(["record"] if with_record else []),
-        hdr.getField("hdr_rec_type").alias("rec_type"),
+        # Text fields lose trailing spaces, but a blank type byte is a type of its own.
+        F.when(hdr.getField("hdr_rec_type") == "", " ").otherwise(hdr.getField("hdr_rec_type")).alias("rec_type"),
         hdr.getField("hdr_feed_name").alias("feed_name"),
         hdr.getField("hdr_bus_date").alias("bus_date"),
         hdr.getField("hdr_run_time").alias("run_time"),
@@ -345,7 +346,7 @@ def feed_writer(spark: SparkSession, tables: str) -> DataFrame:
 
 FEED_FIELDS_SQL = f"""{records_sql("ledger_feed", 80)}
 SELECT file, record_no,
-       {text_sql(0, 1)} AS rec_type,
+       CASE WHEN {text_sql(0, 1)} = '' THEN ' ' ELSE {text_sql(0, 1)} END AS rec_type,
        {text_sql(1, 20)} AS feed_name,
        {display_sql(21, 8, "INTEGER")} AS bus_date,
        {text_sql(1, 12)} AS acct_id,
