@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from ..functions.dates import card_date, card_date_strict, card_date_time_fields
 from ..operators.ranking import top_k_per_group
 from ..sources.csv import CARD_TRANSACTION_SCHEMA, CUSTOMER_SCHEMA, read_csv, write_csv
-from ..workspace import run_folder, source_table
+from ..workspace import run_folder, source_table, written
 
 CARDS = "card_transactions"
 CUSTOMERS = "customer_status"
@@ -54,9 +54,7 @@ def recode_status(df: DataFrame) -> DataFrame:
 
 def _written_once(result: DataFrame, output_path: str) -> DataFrame:
     """Compute ``result`` into a table, write that as CSV and return it."""
-    folder = run_folder(result.sparkSession, "csv_job_result")
-    result.write.parquet(folder)
-    table = result.sparkSession.read.schema(result.schema).parquet(folder)
+    table = written(result, run_folder(result.sparkSession, "csv_job_result"))
     write_csv(table, output_path)
     return table
 

@@ -11,7 +11,6 @@ the records is still aggregated map-side in parallel.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +21,7 @@ from ..operators.decode import layout_columns, trim_counted
 from ..operators.ranking import positions_within
 from ..sources.extracts import write_extract
 from ..sources.landing import cut_records
-from ..workspace import run_folder
+from ..workspace import run_folder, written
 from .extracts import FEED, display_sql, landed, packed_sql, records_sql, text_sql
 
 ROUTES = {"H": "header", "D": "detail", "T": "trailer"}
@@ -292,7 +291,7 @@ def rebuild_feeds(files: DataFrame, fields: DataFrame | None = None) -> DataFram
 
     The new feed is the header unchanged, every detail unchanged in original
     order, and one trailer computed from those details.  ``fields`` may pass
-    already decoded (for example persisted) records of ``files``.
+    already decoded (for example stored) records of ``files``.
     """
     if fields is None:
         fields = feed_fields(files, with_record=True)
@@ -322,13 +321,9 @@ def feed_writer(spark: SparkSession, tables: str) -> DataFrame:
     folder = run_folder(spark, "feed_rebuilt")
     files = landed(spark, tables, FEED)
     # The rebuild reads the decoded records in several branches (per-file
-    # totals, headers, numbered details); decode them once for the write.
-    fields = feed_fields(files, with_record=True).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rebuild_feeds(files, fields).write.mode("overwrite").parquet(f"{folder}_table")
-    finally:
-        fields.unpersist()
-    rebuilt = spark.read.parquet(f"{folder}_table")
+    # totals, headers, numbered details); decode them once.
+    fields = written(feed_fields(files, with_record=True), f"{folder}_records")
+    rebuilt = written(rebuild_feeds(files, fields), f"{folder}_table")
     write_extract(
         rebuilt.withColumn("target", F.regexp_replace("file", "^/+", "")),
         folder,

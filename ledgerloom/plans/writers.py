@@ -11,7 +11,6 @@ whole log rather than one process per record.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ from ..operators.decode import computed_once, layout_columns
 from ..operators.ranking import positions_within
 from ..sources.extracts import read_extract_folder, write_extract
 from ..sources.landing import cut_records
-from ..workspace import run_folder, source_table
+from ..workspace import run_folder, source_table, written
 
 TRXN_POSTINGS = "trxn_postings"
 LEDGER_POSTINGS = "ledger_postings"
@@ -97,7 +96,10 @@ def ledger_record_bytes(c: dict[str, Column], encoding: str) -> Column:
 
 
 def ledger_writes(calls: DataFrame, encoding: str = "ebcdic") -> tuple[DataFrame, DataFrame]:
-    """(records, rejected): one record per call whose numbers read; the rest with reasons."""
+    """(records, rejected): one record per call whose numbers read; the rest with reasons.
+
+    The calls are parsed once, into a stored table that both read.
+    """
     # Numbers are conformed once, behind a generator boundary, so the filter
     # on their validity does not parse every argument a second time.
     args = calls.select(
@@ -105,7 +107,7 @@ def ledger_writes(calls: DataFrame, encoding: str = "ebcdic") -> tuple[DataFrame
     )
     joined = computed_once(args, **ledger_number_values("arg_")).drop(*[f"arg_{n}" for n in NUMERIC_ARGS])
     bad = F.array_compact(F.array(*[F.when(F.col(n).isNull(), F.lit(f"{n} is not a number")) for n in NUMERIC_ARGS]))
-    checked = joined.withColumn("problems", bad)
+    checked = written(joined.withColumn("problems", bad), run_folder(calls.sparkSession, "ledger_calls"))
     values = {name: F.col(name) for name in [i.name for i in ledger_layout().children]}
     records = checked.where(F.size("problems") == 0).select(
         "call_seq", "target_file", ledger_record_bytes(values, encoding).alias("record")
@@ -119,23 +121,18 @@ def ledger_records(spark: SparkSession, tables: str) -> DataFrame:
 
     Calls that give no record are listed, with the reason, in a rejects table.
     """
-    records, rejected = ledger_writes(ledger_calls(spark, tables), "ebcdic")
+    records, rejected = ledger_writes(ledger_calls(spark, tables))
     rejected.write.mode("overwrite").parquet(run_folder(spark, "ledger_calls_rejected"))
     return records.select("call_seq", "record")
 
 
 def ledger_writer_replay(spark: SparkSession, tables: str) -> DataFrame:
     """Replay every ledger writer call in call order: each appends one ASCII record to its file."""
-    records, rejected = ledger_writes(ledger_calls(spark, tables), "ascii")
     folder = run_folder(spark, "ledger_replay")
-    # Conformed records feed the rejects and both branches of the numbering.
-    records = records.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rejected.write.mode("overwrite").parquet(f"{folder}_rejected")
-        placed = positions_within(records, ["target_file"], "call_seq", out="record_no")
-        return publish_with_extract(placed.select("target_file", "record_no", "call_seq", "record"), folder, 77, "append")
-    finally:
-        records.unpersist()
+    records, rejected = ledger_writes(ledger_calls(spark, tables), "ascii")
+    rejected.write.mode("overwrite").parquet(f"{folder}_rejected")
+    placed = positions_within(records, ["target_file"], "call_seq", out="record_no")
+    return publish_with_extract(placed.select("target_file", "record_no", "call_seq", "record"), folder, 77, "append")
 
 
 def extract_append(spark: SparkSession, tables: str) -> DataFrame:
@@ -144,8 +141,8 @@ def extract_append(spark: SparkSession, tables: str) -> DataFrame:
     The folder does not exist before the first append, which creates it; the
     second adds the same records again without touching the first.
     """
-    records, _ = ledger_writes(ledger_calls(spark, tables), "ebcdic")
     folder = run_folder(spark, "ledger_append")
+    records, _ = ledger_writes(ledger_calls(spark, tables))
     for _ in range(2):
         write_extract(records.select("record"), folder, 77, "append")
     back = cut_records(read_extract_folder(spark, folder), 77)
@@ -191,14 +188,13 @@ def trxn_writer_replay(spark: SparkSession, tables: str) -> DataFrame:
             F.when(F.col("trxn_id").isNull(), F.lit("trxn_id is not a number")),
         )
     )
-    checked = conformed.withColumn("problems", problems)
     folder = run_folder(spark, "trxn_replay")
+    # The parsed calls feed the rejects, the rewrite cut-off, the join and the numbering.
+    checked = written(conformed.withColumn("problems", problems), f"{folder}_calls")
     checked.where(F.size("problems") > 0).select("call_seq", "target_file", "problems").write.mode("overwrite").parquet(
         f"{folder}_rejected"
     )
-    # Accepted calls feed the rewrite cut-off, the join and both branches of
-    # the numbering: conform them once.
-    accepted = checked.where(F.size("problems") == 0).persist(StorageLevel.MEMORY_AND_DISK)
+    accepted = checked.where(F.size("problems") == 0)
     last_rewrite = (
         accepted.where(~F.col("append")).groupBy("target_file").agg(F.max("call_seq").alias("from_seq"))
     )
@@ -216,10 +212,7 @@ def trxn_writer_replay(spark: SparkSession, tables: str) -> DataFrame:
         surviving.select("target_file", "call_seq", record.alias("record")), ["target_file"], "call_seq", out="record_no"
     )
     final = placed.select("target_file", "record_no", *layout_columns(layout, F.col("record"), "ascii"), "record")
-    try:
-        return publish_with_extract(final, folder, 24, "overwrite")
-    finally:
-        accepted.unpersist()
+    return publish_with_extract(final, folder, 24, "overwrite")
 
 
 def publish_with_extract(table: DataFrame, folder: str, record_length: int, mode: str) -> DataFrame:
@@ -228,18 +221,16 @@ def publish_with_extract(table: DataFrame, folder: str, record_length: int, mode
     The extract files and the returned table are both read from the written
     Parquet, so the job's plan runs once and its lineage ends there.
     """
-    spark = table.sparkSession
-    table.write.mode("overwrite").parquet(f"{folder}_table")
-    written = spark.read.parquet(f"{folder}_table")
+    result = written(table, f"{folder}_table")
     write_extract(
-        written.withColumn("target", F.regexp_replace("target_file", "^/+", "")),
+        result.withColumn("target", F.regexp_replace("target_file", "^/+", "")),
         folder,
         record_length,
         mode,
         target_col="target",
         position_col="record_no",
     )
-    return written
+    return result
 
 
 # ---------------------------------------------------- expected-result SQL ---

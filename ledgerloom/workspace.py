@@ -58,3 +58,9 @@ def ensure_local_folder(uri: str) -> str:
 def source_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Read source table ``name`` from the folder ``tables`` (``<tables>/<name>.parquet``)."""
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
+
+
+def written(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` to ``folder`` and read it back, so that whatever uses it next doesn't compute it again."""
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
