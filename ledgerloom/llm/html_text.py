@@ -3,8 +3,9 @@
 Every node of a page's DOM gets a density: its characters per tag, lowered
 where much of the text sits in links.  The sum of its children's densities is
 high for a node that holds many text paragraphs.  The node with the greatest sum is
-the article; the lowest density on the path from it up to ``body`` is
-the threshold below which its parts are left out as clutter.
+the core of the article; the lowest density on the path from it up to ``body`` is
+the threshold for the rest: subtrees beside the core that reach it are parts of the
+article too, and link lists below it are left out as clutter.
 """
 
 from __future__ import annotations
@@ -38,6 +39,12 @@ PARAGRAPH_ENDS = frozenset(
 )
 CLOSES = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"), "td": ("td th", "tr table"), "th": ("td th", "tr table"), "option": ("option", "select")}
 CLOSES = {tag: (frozenset(closed.split()), frozenset(scope.split())) for tag, (closed, scope) in CLOSES.items()}
+#: Elements that hold other blocks.
+CONTAINERS = frozenset("article div dl main ol section table ul".split())
+#: The threshold grows with the size of a text.  A smaller part of an article has at least so many characters outside links,
+PROSE_CHARS = 200
+#: and at most this share of its characters in links.
+PROSE_LINKS = 0.2
 _WORDS = re.compile("[a-z]+")
 
 
@@ -100,8 +107,8 @@ class _Page(HTMLParser):
         self.parts[self.open[-1]].append(data)
 
 
-def _densities(page: _Page) -> list[float]:
-    """Composite text density of every node; 0 for clutter and nodes without text."""
+def _densities(page: _Page) -> tuple[list[float], list[bool]]:
+    """Composite text density of every node, 0 for clutter and nodes without text, and whether it holds prose."""
     size = len(page.tag)
     chars, links, tags, link_tags = [0] * size, [0] * size, [0] * size, [0] * size
     for node in range(1, size):
@@ -128,7 +135,23 @@ def _densities(page: _Page) -> list[float]:
         t, lt, lc = max(t, 1), max(lt, 1), max(lc, 1)
         base = math.log(math.log(c / max(c - lc, 1) * lc + link_share * c + math.e))
         result.append(c / t * math.log(max(c / lc * t / lt, 1.0)) / max(base, 0.1))
-    return result
+    return result, [c - lc >= PROSE_CHARS and lc <= PROSE_LINKS * c for c, lc in zip(chars, links)]
+
+
+def _whole_article(page: _Page, core: int, is_part: list[bool]) -> tuple[int, set[int]]:
+    """The node that holds ``core`` and all parts beside it, and the containers in it that are no parts.
+
+    Parts are looked for in the ``main`` element around the core, or else in the whole page.
+    """
+    top, known, beside = core, 0, []
+    inside, above = core, page.parent[core]
+    while above > 0 and page.tag[above] != "html" and page.tag[inside] != "main":
+        children = [part for part in page.parts[above] if isinstance(part, int) and part != inside]
+        beside.extend(part for part in children if page.tag[part] in CONTAINERS and not is_part[part])
+        if any(is_part[part] for part in children):
+            top, known = above, len(beside)
+        inside, above = above, page.parent[above]
+    return top, set(beside[:known])
 
 
 def _blocks(page: _Page, top: int, left_out: set[int]) -> list[str]:
@@ -171,18 +194,27 @@ def main_text(html: str) -> str:
     page = _Page()
     page.feed(html)
     page.close()
-    density = _densities(page)
+    density, prose = _densities(page)
     sums = [0.0] * len(density)
     for node in range(1, len(density)):
         sums[page.parent[node]] += density[node]
     articles = [i for i, tag in enumerate(page.tag) if tag in ARTICLES and density[i] > 0 and not page.clutter[i]]
-    top = max(articles or range(len(sums)), key=lambda i: (sums[i] or density[i], -i))
-    path, threshold = page.parent[top], density[top]
+    core = max(articles or range(len(sums)), key=lambda i: (sums[i] or density[i], -i))
+    path, threshold, in_main = page.parent[core], density[core], page.tag[core] == "main"
     while path > 0 and page.tag[path] != "html":
         threshold = min(threshold, density[path])
+        in_main |= page.tag[path] == "main"
         path = page.parent[path]
+    # Outside ``main``, a page that marks its articles has no others.
+    marked = [in_main or not articles] * len(density)
+    for node in articles:
+        while node > 0 and not marked[node]:
+            marked[node] = True
+            node = page.parent[node]
+    is_part = [m and d > 0 and (d >= threshold or p) for m, d, p in zip(marked, density, prose)]
+    top, left_out = _whole_article(page, core, is_part)
     # Only link lists fall under the threshold: short paragraphs and headlines have few characters but no links.
-    left_out = {i for i in range(top + 1, len(density)) if page.tag[i] in ("ul", "ol", "div", "section", "table") and density[i] < threshold and _mostly_links(page, i)}
+    left_out |= {i for i in range(top + 1, len(density)) if page.tag[i] in ("ul", "ol", "div", "section", "table") and density[i] < threshold and _mostly_links(page, i)}
     return "\n\n".join(_blocks(page, top, left_out))
 
 
