@@ -1,31 +1,28 @@
 """Find training documents that contain benchmark items, copied or edited.
 
 Word n-grams of the benchmark that occur in a document mark passages of it.
-How often each n-gram occurs is counted over all documents; in every stretch of
-a benchmark item the rarest n-grams are its seeds, so common phrases propose
-nothing, yet every item keeps seeds along its whole length.  Passages and items that share
-a seed are aligned word by word (Smith-Waterman), which forgives inserted,
-dropped and replaced words.
+An edit can break any n-gram of a copy, so every one that a passage shares with an item
+proposes the pair.  Pairs that share only a common phrase have too few words in common
+to reach the score and are dropped by counting those.  The others are aligned word by
+word (Smith-Waterman), which forgives inserted, dropped and replaced words.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.tables import documents, stored, texts_of
 from ledgerloom.workspace import source_table
 
 NGRAM_WORDS = 3
-#: Of every so many successive n-grams of an item, the rarest is a seed.
-SEED_STRETCH = 4
 #: Share of an item's best possible alignment score from which a document counts as contaminated.
 MIN_SCORE = 0.6
 #: Benchmark n-grams that one pass over the documents looks for.
@@ -140,19 +137,31 @@ def align(passages: list[np.ndarray], items: list[np.ndarray]) -> np.ndarray:
     return best
 
 
-def _scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        batch = batch.assign(cells=batch["passage"].map(len)).sort_values("cells")
-        best, start = np.zeros(len(batch)), 0
-        lengths = batch["cells"].to_numpy()
-        while start < len(batch):
-            end = start + 1
-            while end < len(batch) and lengths[end] * (end + 1 - start) <= ALIGN_CELLS:
-                end += 1
-            best[start:end] = align(list(batch["passage"].iloc[start:end]), list(batch["item"].iloc[start:end]))
-            start = end
-        scores = best / batch["item"].map(len).to_numpy()
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "item_id": batch["item_id"], "start_word": batch["start"], "score": scores})
+def _scores(min_score: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Score passage and item pairs; those with fewer words in common than ``min_score`` takes are left out."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            common = np.array([np.isin(item, passage).sum() / len(item) for passage, item in zip(batch["passage"], batch["item"])], float)
+            batch = batch[common >= min_score]
+            if len(batch):
+                yield _aligned(batch)
+
+    return run
+
+
+def _aligned(batch: pd.DataFrame) -> pd.DataFrame:
+    batch = batch.assign(cells=batch["passage"].map(len)).sort_values("cells")
+    best, start = np.zeros(len(batch)), 0
+    lengths = batch["cells"].to_numpy()
+    while start < len(batch):
+        end = start + 1
+        while end < len(batch) and lengths[end] * (end + 1 - start) <= ALIGN_CELLS:
+            end += 1
+        best[start:end] = align(list(batch["passage"].iloc[start:end]), list(batch["item"].iloc[start:end]))
+        start = end
+    scores = best / batch["item"].map(len).to_numpy()
+    return pd.DataFrame({"doc_id": batch["doc_id"], "item_id": batch["item_id"], "start_word": batch["start"], "score": scores})
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -181,23 +190,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_score: float =
         passages = passages.union(found) if share else found
     passages = stored(passages, "passages")
 
-    seen = passages.select(F.explode("ngrams").alias("ngram")).groupBy("ngram").agg(F.count(F.lit(1)).alias("docs"))
-    item_ngrams = items.select("item_id", F.posexplode("ngrams").alias("at", "ngram")).join(seen, "ngram", "left")
-    stretch = Window.partitionBy("item_id").orderBy("at").rowsBetween(0, SEED_STRETCH - 1)
-    rarest = F.min(F.struct(F.coalesce("docs", F.lit(0)).alias("docs"), F.xxhash64("ngram").alias("tie"), "ngram")).over(stretch)
-    seeds = stored(item_ngrams.select("item_id", rarest["ngram"].alias("ngram")).distinct(), "seeds")
-
-    pairs = (
-        passages.select("doc_id", "start", F.explode("ngrams").alias("ngram"))
-        .join(seeds, "ngram")
-        .groupBy("doc_id", "start", "item_id")
-        .agg(F.count(F.lit(1)).alias("shared"))
-    )
+    owners = stored(items.select("item_id", F.explode("ngrams").alias("ngram")).distinct(), "item-ngrams")
+    pairs = passages.select("doc_id", "start", F.explode("ngrams").alias("ngram")).join(owners, "ngram").select("doc_id", "start", "item_id").distinct()
     aligned = (
         pairs.join(passages.select("doc_id", "start", F.col("words").alias("passage")), ["doc_id", "start"])
         .join(items.select("item_id", F.col("words").alias("item")), "item_id")
         .select("doc_id", "item_id", "start", "passage", "item")
-        .mapInPandas(_scores, f"doc_id {kind.simpleString()}, item_id {items.schema['item_id'].dataType.simpleString()}, start_word bigint, score double")
+        .mapInPandas(_scores(min_score), f"doc_id {kind.simpleString()}, item_id {items.schema['item_id'].dataType.simpleString()}, start_word bigint, score double")
     )
     best = F.max(F.struct("score", (-F.col("start_word")).alias("start")))
     found = aligned.where(F.col("score") >= min_score).groupBy("doc_id", "item_id").agg(best.alias("best"))
