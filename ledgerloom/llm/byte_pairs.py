@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import ahocorasick
 import numpy as np
@@ -32,7 +33,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 #: Characters split at once; longer pieces are still found whole.
 WINDOW = 1 << 20
 #: Pieces and pairs of tokens that a worker remembers, and the longest such piece.
-REMEMBERED, REMEMBERED_LENGTH = 500_000, 64
+REMEMBERED, REMEMBERED_LENGTH = 200_000, 64
 #: The end of a piece can depend on this many characters from its start on, and on one after it.
 _LOOKAHEAD = 3
 
@@ -76,17 +77,25 @@ class Vocabulary:
             self.head.append(head)
             self.tail.append(tail)
             self.merges[head, tail] = rank
-        self._prepare()
-
-    def _prepare(self) -> None:
-        #: Whether two tokens, next to each other, are the encoding of their joined bytes.
-        self.stay_apart = Remembered(self._stay_apart)
-        #: Token ids of a piece of text as little-endian unsigned 32-bit numbers.
-        self.packed_ids = Remembered(lambda piece: np.array(self.encode(piece.encode()), "<u4").tobytes())
-        self.automaton = ahocorasick.Automaton()
+
+    @cached_property
+    def stay_apart(self) -> Remembered:
+        """Whether two tokens, next to each other, are the encoding of their joined bytes."""
+        return Remembered(self._stay_apart)
+
+    @cached_property
+    def packed_ids(self) -> Remembered:
+        """Token ids of a piece of text as little-endian unsigned 32-bit numbers."""
+        return Remembered(lambda piece: np.array(self.encode(piece.encode()), "<u4").tobytes())
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """Finds all tokens in a text."""
+        automaton = ahocorasick.Automaton()
         for rank, token in enumerate(self.tokens):
-            self.automaton.add_word(token.decode("latin-1"), rank)
-        self.automaton.make_automaton()
+            automaton.add_word(token.decode("latin-1"), rank)
+        automaton.make_automaton()
+        return automaton
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -98,10 +107,6 @@ class Vocabulary:
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k not in ("stay_apart", "packed_ids", "automaton")}
 
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__ = state
-        self._prepare()
-
     def _stay_apart(self, pair: tuple[int, int]) -> bool:
         """Merges happen by rank, then from left to right.
 
