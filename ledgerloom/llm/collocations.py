@@ -8,7 +8,8 @@ It is written to the shared folder each time and gets smaller with every level.
 
 The relation is stored as texts: one row per document, its pieces on lines of their own
 and the dropped words replaced by line ends.  Counting happens inside each task first, so what is
-shuffled is one row per phrase and task, whatever language or phrase is hot.
+shuffled is one row per phrase and task, whatever language or phrase is hot.  Most phrases are rare,
+so short hashes of them are counted first, and only phrases with a frequent hash are counted as text.
 """
 
 from __future__ import annotations
@@ -65,114 +66,109 @@ class WordNumbers(dict):
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
-def phrase_starts(numbers: np.ndarray, length: int) -> np.ndarray:
-    """Whether ``length`` words without a break begin at each position."""
-    inside = numbers > 0
+def phrase_starts(inside: np.ndarray, length: int) -> np.ndarray:
+    """Where ``length`` words begin that are all ``inside`` a piece."""
     starts = inside.copy()
     for i in range(1, length):
         starts[:-i] &= inside[i:]
         starts[-i:] = False
-    return starts
+    return np.flatnonzero(starts)
 
 
-def distinct_phrases(numbers: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where each distinct phrase of ``length`` words is found first, and how often it occurs."""
-    at = np.flatnonzero(phrase_starts(numbers, length))
-    group = numbers[at]
-    for i in range(1, length):
-        if i > 1:
-            group = np.unique(group, return_inverse=True)[1]
-        group = group << 32 | numbers[at + i]
-    _, first, counts = np.unique(group, return_index=True, return_counts=True)
-    return at[first], counts
-
-
-def _counted(lang: str, numbers: np.ndarray, words: list[bytes], length: int) -> pa.RecordBatch:
-    at, counts = distinct_phrases(numbers, length)
-    columns = (map(words.__getitem__, numbers[at + i].tolist()) for i in range(length))
-    phrases = [b" ".join(phrase) for phrase in zip(*columns)]
-    if length == 1:
-        phrases, counts = [*phrases, b""], np.append(counts, counts.sum())
-    return pa.RecordBatch.from_arrays(
-        [pa.repeat(pa.scalar(lang), len(phrases)), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())],
-        names=["lang", "phrase", "n"],
-    )
+def phrase_hashes(digests: np.ndarray, at: np.ndarray, length: int, lang: str) -> np.ndarray:
+    """A number for each phrase of ``length`` words that starts in ``at``, made from its language and words."""
+    hashes = np.full(len(at), xxhash.xxh64_intdigest(lang), np.uint64)
+    for i in range(length):
+        hashes = (hashes ^ digests[at + i]) * _MIX
+        hashes ^= hashes >> np.uint64(29)
+    return hashes * _MIX
 
 
-def _counter(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Count the phrases of ``length`` words in each task; for single words, the empty phrase counts them all."""
+def _is_set(filter_bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    position = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    return (filter_bits[position >> 6] >> (position & 63) & 1).astype(bool)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, held, size = WordNumbers(), defaultdict(list), 0
-        for batch in batches:
-            for lang, text in zip(batch.column("lang").to_pylist(), texts_of(batch)):
-                for block in word_blocks(text):
-                    held[lang].append(words.of(block))
-                    size += len(block)
-                    if size >= HELD_WORDS:
-                        names = list(words)
-                        yield from (_counted(each, np.concatenate(numbers), names, length) for each, numbers in held.items())
-                        words, held, size = WordNumbers(), defaultdict(list), 0
-        names = list(words)
-        yield from (_counted(each, np.concatenate(numbers), names, length) for each, numbers in held.items())
 
-    return run
+def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], list[tuple[str, np.ndarray]]]]:
+    """The words of a task and their numbers in reading order by language, so many at a time as fit in memory."""
+    words, held, size = WordNumbers(), defaultdict(list), 0
+    for batch in batches:
+        for lang, text in zip(batch.column("lang").to_pylist(), texts_of(batch)):
+            for block in word_blocks(text):
+                held[lang].append(words.of(block))
+                size += len(block)
+                if size >= HELD_WORDS:
+                    yield list(words), [(each, np.concatenate(numbers)) for each, numbers in held.items()]
+                    words, held, size = WordNumbers(), defaultdict(list), 0
+    if size:
+        yield list(words), [(each, np.concatenate(numbers)) for each, numbers in held.items()]
 
 
-def _mixed(codes: list[np.ndarray], lang: str) -> np.ndarray:
-    """Filter positions of phrases, given the codes of their first words, second words and so on."""
-    mixed = np.full(len(codes[0]), xxhash.xxh64_intdigest(lang), np.uint64)
-    for code in codes:
-        mixed = (mixed ^ code) * _MIX
-        mixed ^= mixed >> np.uint64(29)
-    return (mixed * _MIX >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+def _digests(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
-def _filter_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        positions = [
-            int(_mixed([np.array([xxhash.xxh64_intdigest(w)], np.uint64) for w in phrase.split(" ")], lang)[0])
-            for lang, phrase in zip(batch.column("lang").to_pylist(), batch.column("phrase").to_pylist())
-        ]
-        yield pa.RecordBatch.from_arrays([pa.array(positions, pa.int64())], names=["position"])
+        words = zip(batch.column("lang").to_pylist(), batch.column("phrase").to_pylist())
+        hashes = [phrase_hashes(_digests([word.encode()]), np.zeros(1, np.int64), 1, lang) for lang, word in words]
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.uint64), *hashes]).view(np.int64))], names=["hash"])
 
 
-def phrase_filter(phrases: DataFrame) -> np.ndarray:
-    """A bit set of fixed size with the positions of ``phrases`` (``lang, phrase``) set.
+def _hash_counter(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count the hashes of phrases of ``length`` words in each task."""
 
-    It is put together on the cluster; the driver gets ``2**FILTER_BITS / 64`` numbers at most.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, held in _held(batches):
+            digests = _digests(words)
+            hashes = [phrase_hashes(digests[numbers], phrase_starts(numbers > 0, length), length, lang) for lang, numbers in held]
+            distinct, counts = np.unique(np.concatenate(hashes), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(counts, pa.int64())], names=["hash", "n"])
+
+    return run
+
+
+def _counter(length: int, frequent: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count the phrases of ``length`` words whose hash is frequent in each task.
+
+    For single words there is no filter yet, and the empty phrase counts all of them.
     """
-    bits = F.expr("shiftleft(1L, cast(position & 63 as int))")
-    cells = (
-        phrases.select("lang", "phrase")
-        .mapInArrow(_filter_positions, "position bigint")
-        .groupBy(F.shiftright("position", 6).alias("cell"))
-        .agg(F.bit_or(bits).alias("bits"))
-        .toArrow()
-    )
-    found = np.zeros((1 << FILTER_BITS) // 64, np.int64)
-    found[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    return found
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, held in _held(batches):
+            digests = _digests(words) if frequent else None
+            for lang, numbers in held:
+                at = phrase_starts(numbers > 0, length)
+                if frequent:
+                    at = at[_is_set(frequent.value, phrase_hashes(digests[numbers], at, length, lang))]
+                group = numbers[at]
+                for i in range(1, length):
+                    group = np.unique(group << 32 | numbers[at + i], return_inverse=True)[1]
+                _, first, counts = np.unique(group, return_index=True, return_counts=True)
+                columns = (map(words.__getitem__, numbers[at[first] + i].tolist()) for i in range(length))
+                phrases = [b" ".join(phrase) for phrase in zip(*columns)]
+                if length == 1:
+                    phrases, counts = [*phrases, b""], np.append(counts, counts.sum())
+                texts = pa.array(phrases, pa.binary()).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(lang), len(phrases)), texts, pa.array(counts, pa.int64())], names=["lang", "phrase", "n"])
+
+    return run
 
 
 def _keeper(length: int, frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Keep words in runs of ``length + 1`` whose first and last ``length`` words are frequent phrases."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = frequent.value
-        digests: dict[bytes, int] = {}
-        digest = xxhash.xxh64_intdigest
+        known: dict[bytes, int] = {}
 
         def kept(lang: str, words: list[bytes]) -> Iterator[bytes]:
-            if len(digests) > HELD_WORDS:
-                digests.clear()
-            codes = np.fromiter((digests.get(w) or digests.setdefault(w, digest(w)) for w in words), np.uint64, len(words))
-            inside = np.fromiter((w != _BREAK for w in words), np.int64, len(words))
-            at = np.flatnonzero(phrase_starts(inside, length))
-            position = _mixed([codes[at + i] for i in range(length)], lang)
-            known = np.zeros(len(words) + 1, bool)
-            known[at] = bits[position >> 6] >> (position & 63) & 1
-            longer = known[:-1] & known[1:]
+            if len(known) > HELD_WORDS:
+                known.clear()
+            digests = np.fromiter((known.get(w) or known.setdefault(w, xxhash.xxh64_intdigest(w)) for w in words), np.uint64, len(words))
+            at = phrase_starts(np.fromiter((w != _BREAK for w in words), bool, len(words)), length)
+            found = np.zeros(len(words) + 1, bool)
+            found[at] = _is_set(frequent.value, phrase_hashes(digests, at, length, lang))
+            longer = found[:-1] & found[1:]
             keep = np.zeros(len(words) + 2, np.int8)
             for i in range(length + 1):
                 keep[1 + i : -1] |= longer[: len(words) - i]
@@ -191,6 +187,23 @@ def _keeper(length: int, frequent: Broadcast) -> Callable[[Iterator[pa.RecordBat
     return run
 
 
+def hash_filter(hashes: DataFrame) -> np.ndarray:
+    """A bit set of fixed size in which the first bits of each ``hash`` are set.
+
+    It is put together on the cluster; the driver gets ``2**FILTER_BITS / 64`` numbers at most.
+    """
+    position = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
+    cells = (
+        hashes.select(F.shiftright(position, 6).alias("cell"), position.bitwiseAND(63).cast("int").alias("bit"))
+        .groupBy("cell")
+        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+        .toArrow()
+    )
+    found = np.zeros((1 << FILTER_BITS) // 64, np.int64)
+    found[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    return found
+
+
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS) -> DataFrame:
     """``lang, phrase, words, n``: phrases of up to ``max_words`` words that occur ``min_count`` times or more.
 
@@ -199,17 +212,22 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     """
     sc = docs.sparkSession.sparkContext
     relation = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    levels = []
-    for length in range(1, max_words + 1):
-        counts = relation.mapInArrow(_counter(length), "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    enough = F.col("n") >= min_count
+
+    def counted(length: int, frequent: Broadcast | None) -> DataFrame:
+        counts = relation.mapInArrow(_counter(length, frequent), "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
         words = F.when(F.col("phrase") == "", 0).otherwise(length).alias("words")
-        level = stored(counts.where((F.col("n") >= min_count) | (F.col("phrase") == "")).select("lang", "phrase", words, "n"), "frequent-phrases")
-        levels.append(level)
-        longest = level.where("words > 0")
-        if length == max_words or longest.isEmpty():
+        return stored(counts.where(enough | (F.col("phrase") == "")).select("lang", "phrase", words, "n"), "frequent-phrases")
+
+    levels = [counted(1, None)]
+    frequent = sc.broadcast(hash_filter(levels[0].where("words > 0").select("lang", "phrase").mapInArrow(_word_hashes, "hash bigint")))
+    for length in range(2, max_words + 1):
+        if not frequent.value.any():
             break
-        frequent = sc.broadcast(phrase_filter(longest))
-        relation = stored(relation.mapInArrow(_keeper(length, frequent), "lang string, text string"), "phrase-occurrences")
+        relation = stored(relation.mapInArrow(_keeper(length - 1, frequent), "lang string, text string"), "phrase-occurrences")
+        hashes = relation.mapInArrow(_hash_counter(length), "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
+        frequent = sc.broadcast(hash_filter(hashes.where(enough)))
+        levels.append(counted(length, frequent))
     return reduce(DataFrame.union, levels)
 
 
