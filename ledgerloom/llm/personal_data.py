@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.learning import BoostedTrees, Calibration, recall_threshold
-from ledgerloom.llm.tables import documents, texts_of
+from ledgerloom.llm.tables import Covered, documents, texts_of
 
 Span = tuple[int, int, int]
 
@@ -30,18 +30,21 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "id", "account")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
 
+#: What follows the name in an address that is written around filters; the name is read backwards from there.
+_AT_DOMAIN = re.compile(r" ?(?:\(at\)|\[at\]|@) ?[\w-]++(?: ?(?:\(dot\)|\[dot\]|\.) ?[\w-]++)+", re.A)
+_NAME = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_.+-")
 #: Generous patterns and the kind each proposes; their spans may overlap.
 PROPOSALS = (
-    (0, re.compile(r"[\w.+-]+ ?(?:\(at\)|\[at\]|@) ?[\w-]+(?: ?(?:\(dot\)|\[dot\]|\.) ?[\w-]+)+", re.A)),
     (1, re.compile(r"(?<![0-9])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9])")),
     (2, re.compile(r"(?<![0-9])[0-9]{13,19}(?![0-9])")),
     (2, re.compile(r"(?<![0-9])[0-9]{4}(?:[ -][0-9]{4}){3}(?![0-9])")),
     (3, re.compile(r"\+?(?:[0-9]{1,3}[ .-])?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])")),
+    (3, re.compile(r"(?<![\w+.,/-])(?<![0-9] )\(?[0-9]{2,5}\)?(?:[ ./-][0-9]{2,8}){1,6}(?![\w/-]|[ .][0-9])", re.A)),
     (4, re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")),
     (5, re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")),
 )
@@ -50,7 +53,7 @@ HINTS = (
     "mail contact write",
     "ip host server address login",
     "card visa credit pay",
-    "phone tel call fax mobile",
+    "phone tel call fax mobile handy fono móvil appel llam",
     "ssn social security tax",
     "iban account bank transfer",
     "order invoice isbn serial part version release total ref number build sku",
@@ -68,12 +71,17 @@ def _digits(text: str) -> str:
     return "".join(_DIGIT.findall(text))
 
 
-def _emails(text: str) -> Iterator[Span]:
-    """Addresses, found from their @ outwards, so a long run of letters is read once."""
+def _is_octet(digits: str) -> bool:
+    value = digits.lstrip("0")
+    return len(value) <= 3 and int(value or 0) <= 255
+
+
+def _addresses(text: str, domain: re.Pattern, name: frozenset[str]) -> Iterator[Span]:
+    """Addresses, found from their domain outwards, so a long run of letters is read once."""
     last = 0
-    for match in _DOMAIN.finditer(text):
+    for match in domain.finditer(text):
         start = match.start()
-        while start > last and text[start - 1] in _LOCAL:
+        while start > last and text[start - 1] in name:
             start -= 1
         if start < match.start():
             yield 0, start, match.end()
@@ -82,9 +90,9 @@ def _emails(text: str) -> Iterator[Span]:
 
 def base_personal_data(text: str) -> list[Span]:
     """``(kind number, start, end)`` of the fixed formats, by kind and start."""
-    found = list(_emails(text)) if "@" in text else []
+    found = list(_addresses(text, _DOMAIN, _LOCAL)) if "@" in text else []
     if _DIGIT.search(text):
-        found += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+        found += [(1, *m.span()) for m in _IP.finditer(text) if all(_is_octet(p) for p in m[0].split("."))]
         for match in _CARD.finditer(text):
             digits = _digits(match[0])
             if 13 <= len(digits) <= 19 and luhn(digits):
@@ -96,7 +104,7 @@ def base_personal_data(text: str) -> list[Span]:
 def proposals(text: str) -> list[Span]:
     if not _DIGIT.search(text) and "@" not in text and "at)" not in text and "at]" not in text:
         return []
-    return [(kind, *m.span()) for kind, pattern in PROPOSALS for m in pattern.finditer(text)]
+    return [*_addresses(text, _AT_DOMAIN, _NAME), *((kind, *m.span()) for kind, pattern in PROPOSALS for m in pattern.finditer(text))]
 
 
 def span_features(text: str, span: Span) -> list[float]:
@@ -116,7 +124,9 @@ def span_features(text: str, span: Span) -> list[float]:
         float(digits[:3] in ("978", "979")),
         float(max(octets) <= 255),
         float(octets[0] > 9),
-        sum(c in " -.()" for c in body),
+        sum(c in " -./()" for c in body),
+        float(digits[:1] == "0"),
+        float(kind == 3 and 8 <= len(digits) <= 15),
         float(last.isalnum() or last in ("_", "/", "#", "$")),
         float(after.isalnum() or after in ("_", "%", "/")),
         *(float(any(word in before for word in hint.split())) for hint in HINTS),
@@ -149,10 +159,17 @@ def labelled_spans(count: int, seed: int = 17) -> list[tuple[str, Span, bool]]:
         (2, True, lambda: spaced(card())),
         (3, True, phone),
         (3, True, lambda: f"{number(3)}{random.choice(['-', '.'])}{number(3)}-{number(4)}"),
+        (3, True, lambda: f"0{random.integers(1, 10)} " + " ".join(number(2) for _ in range(4))),
+        (3, True, lambda: f"0{number(random.integers(2, 5))}{random.choice([' ', '/', '-'])}{random.integers(1, 10)}{number(random.integers(5, 8))}"),
+        (3, True, lambda: f"0{number(3)} {random.integers(1, 10)}{number(2)} {number(4)}"),
         (4, True, lambda: f"{number(3)}-{number(2)}-{number(4)}"),
         (5, True, lambda: f"{random.choice(['DE', 'GB', 'FR'])}{number(2)} {number(4)} {number(4)} {number(4)} {number(4)} {number(2)}"),
         (1, False, lambda: ".".join(str(random.integers(0, 10)) for _ in range(4))),
         (1, False, lambda: f"{random.integers(1, 9)}.{random.integers(0, 20)}.{random.integers(256, 999)}.{random.integers(0, 9)}"),
+        (3, False, lambda: f"{random.integers(1000, 2030)}{random.choice(['-', '/', '.'])}{number(2)}{random.choice(['-', '/', '.'])}{number(2)}"),
+        (3, False, lambda: f"{random.integers(10, 100)}.{number(2)}.{random.integers(1900, 2030)} {number(2)}"),
+        (3, False, lambda: f"{random.integers(1000, 2030)}-{random.integers(1000, 2030)}"),
+        (3, False, lambda: random.choice([" ", "-", "/"]).join(str(random.integers(10, 10 ** random.integers(2, 6))) for _ in range(random.integers(2, 6)))),
         (2, False, no_card),
         (2, False, lambda: spaced(no_card())),
         (2, False, lambda: "978" + number(10)),
@@ -182,14 +199,18 @@ class PersonalDataModel:
 
     def select(self, text: str, taken: list[Span]) -> list[Span]:
         """Proposed spans that are personal data and don't overlap ``taken`` or likelier ones."""
-        proposed = [s for s in proposals(text) if all(s[2] <= start or end <= s[1] for _, start, end in taken)]
+        proposed = proposals(text)
+        if not proposed:
+            return []
+        covered = Covered(text, (span[1:] for span in taken))
+        proposed = [span for span in proposed if not covered.overlaps(*span[1:])]
         if not proposed:
             return []
         chances = self.calibration(self.trees.score(np.array([span_features(text, s) for s in proposed])))
         kept: list[Span] = []
         for i in np.argsort(-chances, kind="stable"):
-            kind, start, end = proposed[i]
-            if chances[i] >= self.threshold and all(end <= s or e <= start for _, s, e in kept):
+            if chances[i] >= self.threshold and not covered.overlaps(*proposed[i][1:]):
+                covered.add(*proposed[i][1:])
                 kept.append(proposed[i])
         return kept
 
@@ -249,6 +270,7 @@ def find_personal_data(docs: DataFrame, model: PersonalDataModel | None = None,
 def redact_documents(docs: DataFrame) -> DataFrame:
     """``docs`` (``doc_id, text, lang, source, n_chars``) with personal data replaced, ``n_chars`` counted anew.
 
+    Null texts stay null with a null count; an empty table stays empty.
     The other columns travel through the same task as the text, so nothing is joined back.
     """
     model = train_model()

@@ -16,13 +16,15 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import compress, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.llm.learning import Calibration, CharacterNetwork, recall_threshold
-from ledgerloom.llm.tables import documents, texts_of
+from ledgerloom.llm.tables import Covered, documents, texts_of
 
 Span = tuple[int, int]
 
@@ -37,6 +39,8 @@ _DIGIT, _LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 
 #: Characters of context before and after a candidate, and of the candidate read at once.
 BEFORE, AFTER, PIECE = 24, 8, 64
+#: Characters of candidates scored at once, which bounds memory.
+SCORED_CHARS = 1 << 16
 _EDGE, _OTHER, SYMBOLS = 96, 97, 98
 RECALL = 0.98
 
@@ -140,8 +144,11 @@ class KeyDetector:
         return self.calibration(best)
 
     def are_keys(self, found: list[tuple[str, int, int]]) -> np.ndarray:
+        """Whether each candidate is a key; about ``SCORED_CHARS`` characters of them are read at a time."""
         limits = np.array([self.thresholds[shape_of(text[start:end])] for text, start, end in found])
-        return self.chances(found) >= limits
+        sizes = np.cumsum([end - start for _, start, end in found]) // SCORED_CHARS
+        shares = np.flatnonzero(np.diff(sizes, prepend=-1)).tolist()
+        return np.concatenate([self.chances(found[a:b]) for a, b in zip(shares, [*shares[1:], len(found)])]) >= limits
 
 
 @lru_cache(maxsize=2)
@@ -178,9 +185,9 @@ def find_secrets(docs: DataFrame, detector: KeyDetector | None = None) -> DataFr
             found = [(row, start, end) for row, text in enumerate(texts) for start, end in candidates(text)]
             keys = detector.are_keys([(texts[row], start, end) for row, start, end in found]) if found else []
             spans = [list(one) for one in base]
-            for (row, start, end), is_key in zip(found, keys):
-                if is_key and all(end <= s or e <= start for s, _, e in base[row]):
-                    spans[row].append((start, len(KINDS), end))
+            for row, mine in groupby(compress(found, keys), itemgetter(0)):
+                covered = Covered(texts[row], ((start, end) for start, _, end in base[row]))
+                spans[row] += [(start, len(KINDS), end) for _, start, end in mine if not covered.overlaps(start, end)]
             name = lambda one: ",".join(f"{(*KINDS, 'key')[kind]}:{start}:{end}" for start, kind, end in sorted(one))
             columns = [pa.array([sum(s[1] == kind for s in one) for one in base], pa.int64()) for kind in range(len(KINDS))]
             digests = [hashlib.sha256(name(one).encode()).hexdigest() for one in base]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -58,3 +58,18 @@ def slices(texts: list[str], limit: int = SLICE_CHARS) -> Iterator[tuple[int, in
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     """The texts of an Arrow batch, null as empty."""
     return [text or "" for text in batch.column(column).to_pylist()]
+
+
+class Covered:
+    """The characters of a text that spans cover, so that each new span is compared with all others at once."""
+
+    def __init__(self, text: str, spans: Iterable[tuple[int, int]] = ()):
+        self._marks = bytearray(len(text))
+        for start, end in spans:
+            self.add(start, end)
+
+    def add(self, start: int, end: int) -> None:
+        self._marks[start:end] = b"\1" * (end - start)
+
+    def overlaps(self, start: int, end: int) -> bool:
+        return self._marks.find(1, start, end) >= 0
