@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -21,14 +22,17 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.llm.tables import pages, texts_of
 
 #: Elements whose text is never part of an article.
-DROPPED = frozenset("script style noscript template head title nav header footer aside form button select textarea iframe svg canvas object menu dialog".split())
-#: The same for elements with one of these words in their class, id or role.
+DROPPED = frozenset("script style noscript template head title nav header footer aside button select textarea iframe svg canvas object menu dialog".split())
+#: The same for forms and for elements with one of these words in their class, id or role, unless they frame the article.
 CLUTTER = frozenset(
     "ad ads advert advertisement advertising banner sponsored promo nav navbar navigation menu breadcrumb breadcrumbs sidebar footer masthead "
     "cookie cookies consent notice popup modal newsletter subscribe share social related comment comments disqus complementary contentinfo".split()
 )
+#: Words that name the frame of a page, as in ``content-sidebar-wrap``.
+FRAMES = frozenset("wrap wrapper layout container content page site main has with grid row columns".split())
 #: ``header`` inside one of these holds the article's own headline.
 ARTICLES = frozenset(["article", "main"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
@@ -45,6 +49,8 @@ CONTAINERS = frozenset("article div dl main ol section table ul".split())
 PROSE_CHARS = 200
 #: and at most this share of its characters in links.
 PROSE_LINKS = 0.2
+#: A list of links has at least this share of its characters in them.
+LIST_LINKS = 0.9
 _WORDS = re.compile("[a-z]+")
 
 
@@ -58,21 +64,28 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.tag, self.parent, self.parts = ["#root"], [-1], [[]]
-        self.clutter = [False]
+        #: Whether an element is clutter by its tag, whether its marks say so, and whether it could still be a frame.
+        self.clutter, self.suspect, self.frame = [False], [False], [False]
         self.open = [0]
+        self.open_tags: Counter[str] = Counter()
+
+    def _close_from(self, depth: int) -> None:
+        self.open_tags.subtract(self.tag[node] for node in self.open[depth:])
+        del self.open[depth:]
 
     def _close(self, closed: frozenset[str], scope: frozenset[str]) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
             tag = self.tag[self.open[depth]]
             if tag in closed:
-                del self.open[depth:]
+                self._close_from(depth)
                 return
             if tag in scope or tag not in INLINE:
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in PARAGRAPH_ENDS:
-            self._close(frozenset(["p"]), frozenset())
+            if self.open_tags["p"]:
+                self._close(frozenset(["p"]), frozenset())
         elif tag in CLOSES:
             closed, scope = CLOSES[tag]
             for depth in range(len(self.open) - 1, 0, -1):
@@ -80,7 +93,7 @@ class _Page(HTMLParser):
                 if above in scope:
                     break
                 if above in closed:
-                    del self.open[depth:]
+                    self._close_from(depth)
                     break
         node = len(self.tag)
         inside = self.open[-1]
@@ -88,27 +101,54 @@ class _Page(HTMLParser):
         self.parent.append(inside)
         self.parts.append([])
         self.parts[inside].append(node)
-        own_header = tag == "header" and any(self.tag[i] in ARTICLES for i in self.open)
-        marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        self.clutter.append((tag in DROPPED and not own_header) or (bool(marks) and tag not in ("body", "html") and not CLUTTER.isdisjoint(_WORDS.findall(marks))))
+        own_header = tag == "header" and any(self.open_tags[i] for i in ARTICLES)
+        # The id of a section is often its headline, which can have any word.
+        names = ("class", "role") if tag == "section" and any(self.open_tags[i] for i in ARTICLES) else ("class", "id", "role")
+        marks = " ".join(value or "" for name, value in attrs if name in names).lower()
+        self.clutter.append(tag in DROPPED and not own_header)
+        words = frozenset(_WORDS.findall(marks))
+        self.suspect.append(tag == "form" or (tag not in HEADINGS and tag not in ("body", "html") and not CLUTTER.isdisjoint(words)))
+        self.frame.append(tag == "form" or not FRAMES.isdisjoint(words))
         if tag not in VOID:
             self.open.append(node)
+            self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.open_tags[tag]:
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.tag[self.open[depth]] == tag:
-                del self.open[depth:]
+                self._close_from(depth)
                 return
 
     def handle_data(self, data: str) -> None:
         self.parts[self.open[-1]].append(data)
 
-
-def _densities(page: _Page) -> tuple[list[float], list[bool]]:
-    """Composite text density of every node, 0 for clutter and nodes without text, and whether it holds prose."""
+    def judge_suspects(self) -> None:
+        """Make suspects clutter, except frames around everything that could be the article.
+
+        That is what ``main`` and ``article`` hold or, on a page without them, long paragraphs.
+        """
+        # 0 for nodes outside suspects, 1 for those inside frames only, 2 for clutter.
+        state = [0]
+        for node in range(1, len(self.tag)):
+            own = 2 if self.clutter[node] or (self.suspect[node] and not self.frame[node]) else int(self.suspect[node])
+            state.append(max(state[self.parent[node]], own))
+        marked = [node for node, tag in enumerate(self.tag) if tag in ARTICLES and state[node] < 2]
+        found = marked or [node for node, parts in enumerate(self.parts) if state[node] < 2 and sum(len(p) for p in parts if isinstance(p, str)) >= PROSE_CHARS]
+        if found and all(state[node] for node in found):
+            for node in found:
+                while state[node]:
+                    state[node], self.suspect[node] = 0, False
+                    node = self.parent[node]
+        self.clutter = [by_tag or by_mark for by_tag, by_mark in zip(self.clutter, self.suspect)]
+
+
+def _densities(page: _Page) -> tuple[list[float], list[bool], list[bool]]:
+    """Composite text density of every node, 0 for clutter and nodes without text, and whether it holds prose or mostly links."""
     size = len(page.tag)
     chars, links, tags, link_tags = [0] * size, [0] * size, [0] * size, [0] * size
     for node in range(1, size):
@@ -135,7 +175,8 @@ def _densities(page: _Page) -> tuple[list[float], list[bool]]:
         t, lt, lc = max(t, 1), max(lt, 1), max(lc, 1)
         base = math.log(math.log(c / max(c - lc, 1) * lc + link_share * c + math.e))
         result.append(c / t * math.log(max(c / lc * t / lt, 1.0)) / max(base, 0.1))
-    return result, [c - lc >= PROSE_CHARS and lc <= PROSE_LINKS * c for c, lc in zip(chars, links)]
+    prose = [c - lc >= PROSE_CHARS and lc <= PROSE_LINKS * c for c, lc in zip(chars, links)]
+    return result, prose, [lt > 1 and lc >= LIST_LINKS * c for c, lc, lt in zip(chars, links, link_tags)]
 
 
 def _whole_article(page: _Page, core: int, is_part: list[bool]) -> tuple[int, set[int]]:
@@ -194,7 +235,8 @@ def main_text(html: str) -> str:
     page = _Page()
     page.feed(html)
     page.close()
-    density, prose = _densities(page)
+    page.judge_suspects()
+    density, prose, link_lists = _densities(page)
     sums = [0.0] * len(density)
     for node in range(1, len(density)):
         sums[page.parent[node]] += density[node]
@@ -214,28 +256,10 @@ def main_text(html: str) -> str:
     is_part = [m and d > 0 and (d >= threshold or p) for m, d, p in zip(marked, density, prose)]
     top, left_out = _whole_article(page, core, is_part)
     # Only link lists fall under the threshold: short paragraphs and headlines have few characters but no links.
-    left_out |= {i for i in range(top + 1, len(density)) if page.tag[i] in ("ul", "ol", "div", "section", "table") and density[i] < threshold and _mostly_links(page, i)}
+    left_out |= {i for i in range(top + 1, len(density)) if page.tag[i] in ("ul", "ol", "div", "section", "table") and density[i] < threshold and link_lists[i]}
     return "\n\n".join(_blocks(page, top, left_out))
 
 
-def _mostly_links(page: _Page, top: int) -> bool:
-    """Whether at least nine tenths of a node's characters are in two or more links."""
-    linked = plain = links = 0
-    todo: list[tuple[int, bool]] = [(top, False)]
-    while todo:
-        node, in_link = todo.pop()
-        in_link = in_link or page.tag[node] == "a"
-        links += page.tag[node] == "a"
-        for part in page.parts[node]:
-            if isinstance(part, int):
-                todo.append((part, in_link))
-            elif in_link:
-                linked += len(part.strip())
-            else:
-                plain += len(part.strip())
-    return links > 1 and linked >= 9 * plain
-
-
 def extract_text(web_pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row of ``web_pages`` (``page_id, url, html``).
 
