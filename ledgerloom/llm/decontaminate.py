@@ -1,9 +1,10 @@
 """Find training documents that contain benchmark items, copied or edited.
 
-Word n-grams of the benchmark that occur in a document mark passages of it.
-An edit can break any n-gram of a copy, so every one that a passage shares with an item
-proposes the pair.  Pairs that share only a common phrase have too few words in common
-to reach the score and are dropped by counting those.  The others are aligned word by
+Runs of a few words mark the passages of documents that could hold an item.  Each item is
+looked for by its rare runs: those that few items have, or the rarest quarter of its own
+where it is made of common phrases.  An edit breaks some of them, and any other
+proposes the pair, while a phrase that many items share proposes none.  Pairs with too few words in
+common to reach the score are dropped.  The others are aligned word by
 word (Smith-Waterman), which forgives inserted, dropped and replaced words.
 """
 
@@ -16,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.tables import documents, stored, texts_of
@@ -30,11 +31,18 @@ NGRAMS_PER_PASS = 2_000_000
 #: Table cells of one alignment step.
 ALIGN_CELLS = 1 << 21
 
-_WORD = re.compile(r"\w+")
+#: A run of words that at most this many items have is rare.
+RARE_ITEMS = 20
+#: Share of an item's runs that mark it in any case, the rarest first.
+SEED_SHARE = 0.25
+
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters, which are written without spaces.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+_WORD = re.compile(rf"[{_UNSPACED}]|[^\W{_UNSPACED}]+")
 
 
 def words_of(text: str) -> list[str]:
-    """Lower-case words without punctuation and symbols."""
+    """Lower-case words without punctuation and symbols; in scripts without spaces, each character is one."""
     return _WORD.findall(text.lower())
 
 
@@ -44,17 +52,15 @@ def word_codes(words: list[str]) -> np.ndarray:
 
 
 def ngram_codes(codes: np.ndarray, n: int = NGRAM_WORDS) -> np.ndarray:
-    """A number for each run of ``n`` words; a shorter text is one run."""
-    if not len(codes):
-        return codes
-    runs = np.zeros(max(len(codes) - n + 1, 1), np.uint64)
-    for i in range(min(n, len(codes))):
+    """A number for each run of ``n`` words."""
+    runs = np.zeros(max(len(codes) - n + 1, 0), np.uint64)
+    for i in range(n):
         runs = runs * np.uint64(0x9E3779B97F4A7C15) + codes[i : i + len(runs)]
     return runs
 
 
 def items_table(benchmark: DataFrame) -> DataFrame:
-    """``item_id, words, ngrams`` of items that have words; null texts have none."""
+    """``item_id, words, ngrams`` of items that have words; null texts have none.  Shorter items are one run."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -63,7 +69,7 @@ def items_table(benchmark: DataFrame) -> DataFrame:
                 [
                     batch.column("item_id"),
                     pa.array([c.view(np.int64) for c in codes], pa.list_(pa.int64())),
-                    pa.array([ngram_codes(c).view(np.int64) for c in codes], pa.list_(pa.int64())),
+                    pa.array([ngram_codes(c, min(len(c), NGRAM_WORDS)).view(np.int64) for c in codes], pa.list_(pa.int64())),
                 ],
                 names=["item_id", "words", "ngrams"],
             )
@@ -72,8 +78,17 @@ def items_table(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", "text").mapInArrow(run, f"item_id {kind}, words array<bigint>, ngrams array<bigint>").where(F.size("words") > 0)
 
 
-def _passages(sought: np.ndarray, reach: int, id_kind: pa.DataType):
-    """Cut documents down to the words within ``reach`` of a sought n-gram."""
+def rare_runs(items: DataFrame) -> DataFrame:
+    """``item_id, ngram``: the runs of words by which each item is looked for."""
+    runs = items.select("item_id", F.explode("ngrams").alias("ngram")).distinct()
+    owners = runs.join(runs.groupBy("ngram").agg(F.count(F.lit(1)).alias("owners")), "ngram")
+    item = Window.partitionBy("item_id")
+    ranked = owners.withColumns({"rank": F.row_number().over(item.orderBy("owners", "ngram")), "size": F.count(F.lit(1)).over(item)})
+    return ranked.where((F.col("owners") <= RARE_ITEMS) | (F.col("rank") <= F.ceil(F.col("size") * SEED_SHARE))).select("item_id", "ngram")
+
+
+def _passages(sought: np.ndarray, reach: int, sizes: list[int]):
+    """Cut documents down to the words within ``reach`` of a sought run of one of these ``sizes``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # One word of every document in a few hundred starts a sought n-gram; a bit table rules out the rest.
@@ -90,19 +105,25 @@ def _passages(sought: np.ndarray, reach: int, id_kind: pa.DataType):
                 codes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
                 if len(known) > 1_000_000:
                     known.clear()
-                runs = ngram_codes(codes)
-                maybe = np.flatnonzero(seen[runs >> np.uint64(40)])
-                at = maybe[sought[np.minimum(np.searchsorted(sought, runs[maybe]), len(sought) - 1)] == runs[maybe]]
+                hits = []
+                for size in sizes:
+                    runs = ngram_codes(codes, size)
+                    maybe = np.flatnonzero(seen[runs >> np.uint64(40)])
+                    real = maybe[sought[np.minimum(np.searchsorted(sought, runs[maybe]), len(sought) - 1)] == runs[maybe]]
+                    hits.append((real, runs[real]))
+                at, runs = (np.concatenate(parts) for parts in zip(*hits))
                 if not len(at):
                     continue
+                order = np.argsort(at, kind="stable")
+                at, runs = at[order], runs[order]
                 cuts = np.flatnonzero(np.diff(at) > 2 * reach) + 1
-                for group in np.split(at, cuts):
+                for group, shared in zip(np.split(at, cuts), np.split(runs, cuts)):
                     start, end = max(group[0] - reach, 0), group[-1] + NGRAM_WORDS + reach
-                    found.append((row, int(start), codes[start:end].view(np.int64), np.unique(runs[group]).view(np.int64)))
+                    found.append((row, int(start), codes[start:end].view(np.int64), np.unique(shared).view(np.int64)))
             rows = pa.array([f[0] for f in found], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id").take(rows).cast(id_kind),
+                    batch.column("doc_id").take(rows),
                     pa.array([f[1] for f in found], pa.int64()),
                     pa.array([f[2] for f in found], pa.list_(pa.int64())),
                     pa.array([f[3] for f in found], pa.list_(pa.int64())),
@@ -176,8 +197,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_score: float =
     """
     spark = docs.sparkSession
     items = stored(items_table(benchmark), "benchmark-items")
-    wanted = stored(items.select(F.explode("ngrams").alias("ngram")).distinct(), "benchmark-ngrams")
-    reach, count = items.agg(F.coalesce(F.max(F.size("words")), F.lit(0))).first()[0], wanted.count()
+    seeds = stored(rare_runs(items), "item-seeds")
+    wanted = stored(seeds.select("ngram").distinct(), "benchmark-ngrams")
+    reach, sizes = items.agg(F.coalesce(F.max(F.size("words")), F.lit(0)), F.collect_set(F.least(F.size("words"), F.lit(NGRAM_WORDS)))).first()
+    count = wanted.count()
     rows = docs.select("doc_id", "text").where("doc_id is not null")
     kind = rows.schema["doc_id"].dataType
     schema = f"doc_id {kind.simpleString()}, start bigint, words array<bigint>, ngrams array<bigint>"
@@ -186,12 +209,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_score: float =
     for share in range(shares):
         part = wanted.where(F.pmod("ngram", F.lit(shares)) == share).toPandas()["ngram"]
         sought = np.sort(part.to_numpy(np.int64).view(np.uint64))
-        found = rows.mapInArrow(_passages(sought, reach, pa.int64() if kind.simpleString() == "bigint" else pa.string()), schema)
+        found = rows.mapInArrow(_passages(sought, reach, sizes), schema)
         passages = passages.union(found) if share else found
     passages = stored(passages, "passages")
 
-    owners = stored(items.select("item_id", F.explode("ngrams").alias("ngram")).distinct(), "item-ngrams")
-    pairs = passages.select("doc_id", "start", F.explode("ngrams").alias("ngram")).join(owners, "ngram").select("doc_id", "start", "item_id").distinct()
+    pairs = passages.select("doc_id", "start", F.explode("ngrams").alias("ngram")).join(seeds, "ngram").select("doc_id", "start", "item_id").distinct()
     aligned = (
         pairs.join(passages.select("doc_id", "start", F.col("words").alias("passage")), ["doc_id", "start"])
         .join(items.select("item_id", F.col("words").alias("item")), "item_id")
@@ -204,9 +226,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_score: float =
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """``docs`` without the documents in which a benchmark item was found; rows without an id stay."""
-    found = stored(find_contamination(docs, benchmark, min_score).select("doc_id").distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti")
+    """``docs`` without the documents in which a benchmark item was found.
+
+    Texts are judged, not ids: rows without an id and rows that share one stay or go by what they say.
+    """
+    text_key = F.sha2(F.col("text"), 256)
+    found = find_contamination(docs.select(text_key.alias("doc_id"), "text"), benchmark, min_score)
+    found = stored(found.select(F.col("doc_id").alias("contaminated")).distinct(), "contaminated")
+    return docs.join(found, text_key == F.col("contaminated"), "left_anti")
 
 
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
