@@ -1,14 +1,16 @@
 """Command-line converter: a folder of fixed-length extract files to Parquet.
 
     python -m ledgerloom.cli --input DIR --copybook FILE.cpy --output DIR \\
-        [--record-length N] [--encoding EBCDIC|ASCII|cp500|...]
+        [--record-length N] [--encoding EBCDIC|ASCII|cp500|...] [--opener MODULE:FUNCTION]
 
 The copybook gives the layout and, unless ``--record-length`` overrides it,
 the record length; a longer record length skips trailing padding and a
 shorter one is an error.  ``EBCDIC`` means code page 037.  Files that are not
 a whole number of records are listed in ``<output>_rejected`` and not loaded.
 A rerun replaces the output.  Each file is read in record-aligned byte ranges
-by many tasks, so one very large file does not land on a single core.
+by many tasks, so one very large file does not land on a single core.  The
+input can be on any storage that ``pyarrow`` opens, such as ``s3://``, or that
+the function named by ``--opener`` does.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--output", required=True, help="Parquet output folder (replaced)")
     p.add_argument("--record-length", type=int, default=None, help="bytes per record (default: from the copybook)")
     p.add_argument("--encoding", default="EBCDIC", help="text encoding: EBCDIC (code page 037), ASCII or a code page")
+    p.add_argument("--opener", default="", help="function that opens the input's storage, as module:function")
     return p
 
 
@@ -46,7 +49,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         print(f"error: {exc}", file=sys.stderr)
         return 2
     session = spark or SparkSession.builder.appName("extract-to-parquet").getOrCreate()
-    convert_folder(session, args.input, layout, args.output, encoding, length)
+    convert_folder(session, args.input, layout, args.output, encoding, length, opener=args.opener)
     print(f"wrote {args.output} ({length}-byte records); rejected files listed in {args.output}_rejected")
     return 0
 

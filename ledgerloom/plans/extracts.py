@@ -22,9 +22,8 @@ from ..layouts import custmast_layout, trxn_layout
 from ..operators.decode import computed_once, layout_columns
 from ..operators.encode import encode_records, record_bytes
 from ..operators.transcode import transcode_records
-from ..sources.extract_sink import source_files
-from ..sources.extracts import encoding_flag, read_extract, read_fixed_length, resolve_record_length, write_extract
-from ..sources.landing import FILE_COLUMNS, cut_records, file_length_audit, is_ebcdic_path, read_landed_files, rejected_files
+from ..sources.extracts import encoding_flag, list_files, read_extract, read_fixed_length, resolve_record_length, write_extract
+from ..sources.landing import FILE_COLUMNS, cut_records, file_length_audit, is_ebcdic_path, rejected_files
 from ..workspace import run_folder, source_table
 
 log = logging.getLogger("ledgerloom")
@@ -80,8 +79,9 @@ def convert_folder(
     encoding: str | None = None,
     record_length: int | None = None,
     split_bytes: int | None = None,
+    opener: str = "",
 ) -> DataFrame:
-    """A folder of extract files to one typed Parquet table, replacing earlier output.
+    """A folder of extract files, on any storage, to one typed Parquet table, replacing earlier output.
 
     Files are read in record-aligned byte ranges, so a very large file is
     decoded by many tasks.  Files that are not a whole number of records are
@@ -89,11 +89,11 @@ def convert_folder(
     file's folder name.
     """
     length = resolve_record_length(layout, record_length)
-    source_files(folder)  # a missing input must not cost the earlier output
-    raw = read_fixed_length(spark, folder, length, split_bytes)
+    files = list_files(spark, folder, opener)  # fails on a missing input, which must not cost the earlier output
+    raw = read_fixed_length(spark, folder, length, split_bytes, opener)
     decoded = raw.select("file", "record_no", *layout_columns(layout, F.col("record"), encoding_flag(encoding)))
     decoded.write.mode("overwrite").parquet(output)
-    publish_rejects(read_landed_files(spark, folder).select("path", "length"), length, f"{output}_rejected")
+    publish_rejects(files, length, f"{output}_rejected")
     return spark.read.parquet(output)
 
 

@@ -102,26 +102,33 @@ def write_extract(
 
 def read_fixed_length(
     spark: SparkSession,
-    location: str | list[str],
+    location: str | list[tuple[str, int]],
     record_length: int,
     split_bytes: int | None = None,
+    opener: str = "",
 ) -> DataFrame:
     """``(file, record_no, record)`` of every file under ``location``, read in byte ranges.
 
-    Each file is split into record-aligned ranges of about ``split_bytes``
-    (128 MB by default) read by separate tasks, so one very large file is
-    read in parallel.  Files that are not a whole number of records are
-    skipped; audit lengths with :func:`ledgerloom.sources.landing.file_length_audit`
-    over :func:`ledgerloom.sources.landing.read_landed_files`, which reads
-    only the listing columns when content is not selected.
+    ``location`` is a folder or file on any storage, or a list of files with their
+    sizes.  Each task reads about ``split_bytes`` (128 MB by default): a piece of a large
+    file or many small ones.  Files that are not a whole number of records are
+    skipped; audit lengths with :func:`ledgerloom.sources.landing.file_length_audit`.
+    ``opener`` is explained at :func:`ledgerloom.sources.extract_sink.storage`.
     """
     extract_sink.register(spark)
-    reader = spark.read.format("fixedlength").option("record_length", str(record_length))
+    reader = spark.read.format("fixedlength").option("record_length", str(record_length)).option("opener", opener)
     if split_bytes:
         reader = reader.option("split_bytes", str(split_bytes))
     if isinstance(location, str):
         return reader.option("path", location).load()
-    return reader.option("files", json.dumps([extract_sink._local(p) for p in location])).load()
+    return reader.option("files", json.dumps(location)).load()
+
+
+def list_files(spark: SparkSession, folder: str, opener: str = "") -> DataFrame:
+    """``path, modified, length`` of the files under ``folder``, empty ones included, on any storage."""
+    files = extract_sink.source_files(folder, opener)
+    listed = spark.createDataFrame([(path, at // 1000, size) for path, size, at in files], "path string, at bigint, length bigint")
+    return listed.select("path", F.timestamp_micros("at").alias("modified"), "length")
 
 
 def read_extract_folder(spark: SparkSession, folder: str) -> DataFrame:

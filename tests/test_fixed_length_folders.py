@@ -29,8 +29,8 @@ def test_a_mistyped_input_keeps_the_earlier_output(spark, tmp_path):
     spark.range(2).write.parquet(output)
     with pytest.raises(FileNotFoundError):
         convert_folder(spark, str(tmp_path / "missing"), trxn_layout(), output)
-    with pytest.raises(ValueError, match="mounted"):
-        convert_folder(spark, "s3a://bucket/folder", trxn_layout(), output)
+    with pytest.raises(ValueError, match="nosuch"):
+        convert_folder(spark, "nosuch://bucket/folder", trxn_layout(), output)
     assert spark.read.parquet(output).count() == 2
 
 
@@ -49,6 +49,9 @@ def test_one_large_target_is_written_by_several_tasks(spark, tmp_path, monkeypat
     assert bytes(file.content) == b"".join(b"%024d" % i for i in range(3000))
     with pytest.raises(Exception, match="positions of target file"):
         write_extract(rows.where("at != 7"), folder, 24, "overwrite", target_col="target", position_col="at")
+    repeated = rows.withColumn("at", F.expr("if(at = 1, 2, at)"))
+    with pytest.raises(Exception, match="positions of target file"):
+        write_extract(repeated, folder, 24, "overwrite", target_col="target", position_col="at")
     assert read_fixed_length(spark, folder, 24).count() == 3000
     with pytest.raises(ValueError, match="mounted"):
         write_extract(rows, "s3a://bucket/folder", 24, "overwrite")

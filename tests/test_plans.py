@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import functions as F
 
 from ledgerloom.layouts import trxn_layout
@@ -49,12 +47,10 @@ def test_unused_fields_are_not_decoded(spark, small):
 
 def test_filter_above_computed_values_is_not_pushed_into_decoding(spark, small):
     lags = ledger.with_timestamps(ledger.ledger_records(spark, small)).where(F.col("lag_seconds").isNotNull())
-    text = plan(lags)
-    filter_line = [line for line in text.splitlines() if "Filter" in line and "timestampdiff" in line]
-    assert filter_line and all("regexp" not in line for line in filter_line)
+    filters = [line for line in plan(lags).splitlines() if "Filter" in line and "isnotnull(post_ts" in line]
+    assert filters and all("regexp" not in line for line in filters)
 
 
-def test_small_listing_is_spread_over_cores(spark, small):
+def test_files_are_cut_where_they_are_read(spark, small):
     text = plan(read_extract(extracts.landed(spark, small, "trxn_extract"), trxn_layout()))
-    assert "Exchange hashpartitioning(path" in text
-    assert os.path.isdir(small)
+    assert "Exchange" not in text
