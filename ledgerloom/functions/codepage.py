@@ -81,6 +81,11 @@ def text_to_bytes(text: Column, encoding: str) -> Column:
     return F.encode(text, LATIN1)
 
 
+def is_encodable(text: Column, encoding: str) -> Column:
+    """Whether the code page has every character of ``text``."""
+    return F.translate(text, bytes(range(256)).decode(codec_name(encoding)), "") == ""
+
+
 def recode_bytes(raw: Column, source: str, target: str) -> Column:
     """Re-encode binary text from one single-byte code page to another."""
     return text_to_bytes(bytes_to_text(raw, source), target)

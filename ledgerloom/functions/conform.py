@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 # Optional sign in front or behind (not both), digits with at most one point,
 # at least one digit.
-NUMBER_TEXT = r"^(-?([0-9]+(\.[0-9]*)?|\.[0-9]+)|([0-9]+(\.[0-9]*)?|\.[0-9]+)-)$"
+NUMBER_TEXT = r"^(-?([0-9]+(\.[0-9]*)?|\.[0-9]+)|([0-9]+(\.[0-9]*)?|\.[0-9]+)-)\z"
 
 
 def fit_text(value: Column, width: int) -> Column:

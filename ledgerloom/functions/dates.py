@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 # Card transaction date-time text: a date, optionally followed by a space or
 # 'T' and a time.
-CARD_DATETIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([ T]([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
+CARD_DATETIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([ T]([0-9]{2}):([0-9]{2}):([0-9]{2}))?\z"
 
 
 def card_date(text: Column) -> Column:

@@ -151,11 +151,12 @@ def dedupe_card_transactions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 # Dollar text of a card amount: '$', an optional minus, a decimal number.
-DOLLARS = r"^\$(-?[0-9]+(\.[0-9]+)?)$"
+DOLLARS = r"^\$(-?[0-9]+(\.[0-9]+)?)\z"
 
 
 def dollar_amount(text: Column) -> Column:
-    return F.when(text.rlike(DOLLARS), F.regexp_extract(text, DOLLARS, 1).try_cast(T.DecimalType(18, 2)))
+    """The amount that a dollar text gives, exactly, with up to 28 digits before the point and 10 after it."""
+    return F.when(text.rlike(DOLLARS), F.regexp_extract(text, DOLLARS, 1).try_cast(T.DecimalType(38, 10)))
 
 
 def daily_merchant_amounts(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Outgoing extracts: card transactions as records, postings as daily feeds.
+"""Outgoing extracts: any table as records, card transactions, postings as daily feeds.
 
-Both jobs write their records once as Parquet, build the extract files from that
+All jobs write their records once as Parquet, build the extract files from that
 table, and list what could not be written in ``<folder>_rejected``.
 """
 
@@ -10,28 +10,56 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..copybook import Layout, parse_copybook
 from ..functions.conform import fit_integer, fit_number
 from ..functions.dates import card_date_time_fields
 from ..functions.fields import display_bytes, packed_bytes, space_bytes, text_bytes
 from ..layouts import feed_layout, trxn_layout
 from ..operators.decode import computed_once
 from ..operators.encode import record_bytes
+from ..operators.fit import OVERFLOW_CHOICES, fit_records, more_digits
 from ..operators.ranking import positions_within
 from ..sources.extracts import write_extract
-from ..workspace import run_folder
+from ..workspace import run_folder, source_table, written
 from .cards import cards
 from .feeds import trailer_record
 from .ledger import ledger_records
 
-OVERFLOW_CHOICES = ("fail", "reject", "truncate")
 #: A card amount: dollar sign, optional minus, decimal number.
 DOLLAR_TEXT = r"^\$(-?[0-9]+(?:\.[0-9]+)?)\z"
 FEED_NAME = "GL-DAILY-POSTINGS"
 
 
-def _too_long(whole_number: Column, digits: int) -> Column:
-    """Whether a number's text has more than ``digits`` digits before the point, leading zeros aside."""
-    return F.length(F.ltrim(F.translate(F.substring_index(whole_number, ".", 1), "-", ""), F.lit("0"))) > digits
+#: Customers as the mainframe takes them.
+CUSTOMER_STATUS_COPYBOOK = """\
+       01 CUSTOMER-STATUS-REC.
+          05 CUSTOMER-ID   PIC 9(9)  COMP-3.
+          05 NAME          PIC X(50).
+          05 COUNTRY       PIC X(20).
+          05 STATUS        PIC X(8).
+"""
+
+
+def export_table(
+    table: DataFrame, layout: Layout, folder: str, encoding: str = "ebcdic", on_overflow: str = "fail", keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Write any table as an extract laid out by ``layout``, replacing earlier output.
+
+    Returns ``*keep, record, problems`` for every row (see :func:`ledgerloom.operators.fit.fit_records`).
+    Rows without a record are listed in ``<folder>_rejected`` with all their columns.
+    """
+    columns = [name for name in table.columns if name not in ("record", "problems")]
+    fitted = written(fit_records(table, layout, encoding, on_overflow, keep=tuple(columns)), f"{folder}_table")
+    write_extract(fitted.where("record is not null").select("record"), folder, layout.length, "overwrite")
+    fitted.where("record is null").drop("record").write.mode("overwrite").parquet(f"{folder}_rejected")
+    return fitted.select(*keep, "record", "problems")
+
+
+def table_to_extract(spark: SparkSession, tables: str) -> DataFrame:
+    """All rows of the customer file as an EBCDIC extract; what is too long is cut."""
+    customers = source_table(spark, tables, "customer_status")
+    layout = parse_copybook(CUSTOMER_STATUS_COPYBOOK)
+    return export_table(customers, layout, run_folder(spark, "customer_export"), on_overflow="truncate", keep=("customer_id",))
 
 
 def export_card_transactions(rows: DataFrame, folder: str, on_overflow: str = "fail") -> DataFrame:
@@ -57,7 +85,7 @@ def export_card_transactions(rows: DataFrame, folder: str, on_overflow: str = "f
         F.when(F.col("id_text").isNull(), F.lit("id is not a number")),
     )
     too_large = F.array(
-        F.when(_too_long(F.col("amount_text"), 7), F.lit("trxn_amnt")), F.when(_too_long(F.col("id_text"), 9), F.lit("trxn_id"))
+        F.when(more_digits(F.col("amount_text"), 7), F.lit("trxn_amnt")), F.when(more_digits(F.col("id_text"), 9), F.lit("trxn_id"))
     )
     checked = computed_once(
         texts,
@@ -78,10 +106,10 @@ def export_card_transactions(rows: DataFrame, folder: str, on_overflow: str = "f
         "id", record.alias("record"), F.when(usable, F.col("too_large")).otherwise(F.array().cast("array<string>")).alias("cut"), "problems"
     )
     exported.write.mode("overwrite").parquet(f"{folder}_table")
-    written = rows.sparkSession.read.parquet(f"{folder}_table")
-    write_extract(written.where("record is not null").select("record"), folder, trxn_layout().length, "overwrite")
-    written.where("record is null").select("id", "problems").write.mode("overwrite").parquet(f"{folder}_rejected")
-    return written.select("id", "record", "cut")
+    stored = rows.sparkSession.read.parquet(f"{folder}_table")
+    write_extract(stored.where("record is not null").select("record"), folder, trxn_layout().length, "overwrite")
+    stored.where("record is null").select("id", "problems").write.mode("overwrite").parquet(f"{folder}_rejected")
+    return stored.select("id", "record", "cut")
 
 
 def card_extract_export(spark: SparkSession, tables: str) -> DataFrame:

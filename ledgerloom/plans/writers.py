@@ -14,10 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.conform import fit_integer, fit_number, fit_text
-from ..functions.fields import display_bytes, packed_bytes, text_bytes
+from ..functions.codepage import is_encodable
+from ..functions.conform import NUMBER_TEXT, fit_integer, fit_number, fit_text
+from ..functions.fields import packed_bytes, text_bytes
 from ..layouts import ledger_layout, trxn_layout
 from ..operators.decode import computed_once, layout_columns
+from ..operators.fit import fit_records
 from ..operators.ranking import positions_within
 from ..sources.extracts import read_extract_folder, write_extract
 from ..sources.landing import cut_records
@@ -77,43 +79,21 @@ def conform_text(spark: SparkSession, tables: str) -> DataFrame:
     return conform_ledger_text(ledger_calls(spark, tables))
 
 
-NUMERIC_ARGS = ("acct_id", "trxn_amt", "trxn_date", "trxn_time", "post_date", "post_time")
-
-
-def ledger_record_bytes(c: dict[str, Column], encoding: str) -> Column:
-    """The 77-byte ledger record from conformed values, in field order."""
-    layout = ledger_layout()
-    parts = []
-    for item in layout.children:
-        value = c[item.name]
-        if item.kind == "text":
-            parts.append(text_bytes(value, item.size, encoding))
-        elif item.kind == "packed":
-            parts.append(packed_bytes(value, item.size, item.scale, item.signed, item.name))
-        else:
-            parts.append(display_bytes(value, item.size, encoding, item.name))
-    return F.concat(*parts)
+NUMERIC_ARGS = tuple(item.name for item in ledger_layout().children if item.kind != "text")
 
 
 def ledger_writes(calls: DataFrame, encoding: str = "ebcdic") -> tuple[DataFrame, DataFrame]:
     """(records, rejected): one record per call whose numbers read; the rest with reasons.
 
-    The calls are parsed once, into a stored table that both read.
+    A text that still has a character outside the code page when it is cut to its field is a
+    reason too.  The calls are parsed once, into a stored table that both read.
     """
-    # Numbers are conformed once, behind a generator boundary, so the filter
-    # on their validity does not parse every argument a second time.
-    args = calls.select(
-        "call_seq", "target_file", *ledger_text_columns(), *[F.col(n).alias(f"arg_{n}") for n in NUMERIC_ARGS]
-    )
-    joined = computed_once(args, **ledger_number_values("arg_")).drop(*[f"arg_{n}" for n in NUMERIC_ARGS])
-    bad = F.array_compact(F.array(*[F.when(F.col(n).isNull(), F.lit(f"{n} is not a number")) for n in NUMERIC_ARGS]))
-    checked = written(joined.withColumn("problems", bad), run_folder(calls.sparkSession, "ledger_calls"))
-    values = {name: F.col(name) for name in [i.name for i in ledger_layout().children]}
-    records = checked.where(F.size("problems") == 0).select(
-        "call_seq", "target_file", ledger_record_bytes(values, encoding).alias("record")
-    )
-    rejected = checked.where(F.size("problems") > 0).select("call_seq", "target_file", "problems")
-    return records, rejected
+    arguments = calls.select("call_seq", "target_file", *ledger_text_columns(), *NUMERIC_ARGS)
+    fitted = fit_records(arguments, ledger_layout(), encoding, "truncate", NUMBER_TEXT, keep=("call_seq", "target_file"))
+    checked = written(fitted, run_folder(calls.sparkSession, "ledger_calls"))
+    refusals = F.filter("problems", lambda problem: ~problem.endswith(":too_long"))
+    rejected = checked.where("record is null").select("call_seq", "target_file", refusals.alias("problems"))
+    return checked.where("record is not null").select("call_seq", "target_file", "record"), rejected
 
 
 def ledger_records(spark: SparkSession, tables: str) -> DataFrame:
@@ -186,6 +166,7 @@ def trxn_writer_replay(spark: SparkSession, tables: str) -> DataFrame:
         F.array(
             F.when(F.col("trxn_amnt").isNull(), F.lit("trxn_amnt is not a number")),
             F.when(F.col("trxn_id").isNull(), F.lit("trxn_id is not a number")),
+            *(F.when(~is_encodable(F.col(name), "ascii"), F.lit(f"{name} is not encodable")) for name in ("trxn_dt", "trxn_tm")),
         )
     )
     folder = run_folder(spark, "trxn_replay")
