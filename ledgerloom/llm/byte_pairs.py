@@ -26,7 +26,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.tables import documents, slices, texts_of
+from ledgerloom.llm.tables import documents, row_groups, slices, texts_of
 
 #: Where texts are split before they are encoded: contractions, words, numbers, symbols, white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -206,7 +206,7 @@ def _encoder(vocabulary: Broadcast, id_col: str, text_col: str, split_pattern: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packed_ids = vocabulary.value.packed_ids.__getitem__
         pattern = regex.compile(split_pattern)
-        for batch in batches:
+        for batch in row_groups(batches):
             texts = texts_of(batch, text_col)
             for start, end in slices(texts):
                 ids = [b"".join(b"".join(map(packed_ids, some)) for some in split_pieces(text, pattern)) for text in texts[start:end]]
@@ -219,7 +219,7 @@ def _encoder(vocabulary: Broadcast, id_col: str, text_col: str, split_pattern: s
 def _decoder(vocabulary: Broadcast, id_col: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token_bytes = vocabulary.value.tokens.__getitem__
-        for batch in batches:
+        for batch in row_groups(batches):
             rows = batch.column("ids").to_pylist()
             data = [None if ids is None else b"".join(map(token_bytes, np.frombuffer(ids, "<u4").tolist())) for ids in rows]
             yield pa.RecordBatch.from_arrays([batch.column(id_col), batch.column("ids"), pa.array(data, pa.binary())], names=[id_col, "ids", "data"])

@@ -38,12 +38,13 @@ SEED_SHARE = 0.25
 
 #: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters, which are written without spaces.
 _UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
-_WORD = re.compile(rf"[{_UNSPACED}]|[^\W{_UNSPACED}]+")
+_WORD, _HAS_UNSPACED = re.compile(r"\w+"), re.compile(f"[{_UNSPACED}]")
+_WORD_OR_CHARACTER = re.compile(rf"[{_UNSPACED}]|[^\W{_UNSPACED}]+")
 
 
 def words_of(text: str) -> list[str]:
     """Lower-case words without punctuation and symbols; in scripts without spaces, each character is one."""
-    return _WORD.findall(text.lower())
+    return (_WORD_OR_CHARACTER if _HAS_UNSPACED.search(text) else _WORD).findall(text.lower())
 
 
 def word_codes(words: list[str]) -> np.ndarray:
