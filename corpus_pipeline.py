@@ -3,6 +3,9 @@
 Each stage gets the Spark session, the documents its predecessor kept and the
 tables folder (for labels and benchmark items), and returns a DataFrame.  Stages
 are written as Parquet in between, so a failure costs one stage.
+
+Null and empty texts have no words, so the quality rules drop them.  Repeated rows
+are near duplicates of each other.  An empty table passes through all stages.
 """
 
 from __future__ import annotations
