@@ -83,7 +83,7 @@ def customer_monthly_statements(spark: SparkSession, tables: str) -> DataFrame:
 def padded_account(account: Column) -> Column:
     """An account written in digits with 12 of them; other text as it is."""
     digits = F.regexp_replace(account, "^0+(?=[0-9])", "")
-    return F.when(account.rlike("^[0-9]+$"), F.lpad(digits, F.greatest(F.lit(12), F.length(digits)), F.lit("0"))).otherwise(account)
+    return F.when(account.rlike(r"^[0-9]+\z"), F.lpad(digits, F.greatest(F.lit(12), F.length(digits)), F.lit("0"))).otherwise(account)
 
 
 def feed_details_by_account(spark: SparkSession, tables: str) -> DataFrame:

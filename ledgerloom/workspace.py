@@ -64,3 +64,9 @@ def written(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` to ``folder`` and read it back, so that whatever uses it next doesn't compute it again."""
     df.write.mode("overwrite").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def written_by(df: DataFrame, folder: str, column: str) -> DataFrame:
+    """As :func:`written`, in one subfolder per value of ``column``, so that readers of one value open only its files."""
+    df.write.mode("overwrite").partitionBy(column).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
