@@ -2,8 +2,8 @@
 
 Two 64-bit fingerprints that differ in at most ``d`` bits are found without
 comparing all pairs.  A fingerprint is cut into so few segments that one of them
-differs by one bit at most.  Every segment is indexed once per bit with that bit
-left out (a deletion variant), so the two fingerprints share a variant: an
+differs by one bit at most.  Segments are indexed whole and once per bit with that bit
+left out (a deletion variant), so the two fingerprints share an entry: an
 equality join proposes the pair and the bit distance decides.
 
 Copies collapse to one fingerprint first.  Near copies of one document crowd
@@ -30,8 +30,6 @@ MAX_DISTANCE = 4
 HASH_SEED = 42
 #: Shingles whose bits are counted at once.
 _BLOCK = 1 << 16
-#: Above this many fingerprints a variant alone is shared by chance too often.
-WIDE_KEYS_FROM = 1 << 21
 
 
 def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -97,41 +95,59 @@ def _without_segment(value: Column, first: int, width: int) -> Column:
     return F.shiftleft(F.shiftrightunsigned(value, first + width), first).bitwiseOR(below)
 
 
-def variant_keys(value: Column, max_distance: int, wide: bool) -> Column:
+def _segments(max_distance: int) -> tuple[list[tuple[int, int]], int]:
+    """The segments of a fingerprint, and how many of them need variants.
+
+    The segment that differs least differs in one bit at most.  If none is equal, an even
+    ``max_distance`` leaves one bit for at least two of them, so the last one needs no variants.
+    """
+    segments = _cuts(max_distance // 2 + 1)
+    return segments, max(len(segments) - (max_distance % 2 == 0), 1)
+
+
+def _pieces(rest: Column, width: int, differing: int) -> list[Column]:
+    """The bits outside a segment in so many pieces that one is equal if ``differing`` bits differ at most."""
+    return [_bits(rest, *cut) for cut in _cuts(differing + 1, width)] if width else [F.lit(0).cast("bigint")]
+
+
+def variant_keys(value: Column, max_distance: int) -> Column:
     """The keys of a fingerprint, one per slot; two within ``max_distance`` bits share at least one.
 
-    With n segments, the one that differs least differs in ``max_distance // n``
-    bits at most; n is the smallest for which that is one bit.  ``wide`` keys
-    also hold a piece of the other segments: those differ in ``max_distance`` bits at
-    most, so one of ``max_distance + 1`` pieces is equal.
+    A key is a segment, whole or with one bit left out, and a piece of the other
+    bits, without which many fingerprints would share it by chance.
     """
-    keys = []
-    for first, width in _cuts(max_distance // 2 + 1):
+    segments, varied = _segments(max_distance)
+    whole, variants = [], []
+    for i, (first, width) in enumerate(segments):
         segment, rest = _bits(value, first, width), _without_segment(value, first, width)
-        for bit in range(width):
+        whole += [F.hash(segment, piece) for piece in _pieces(rest, BITS - width, max_distance)]
+        for bit in range(width if i < varied else 0):
             variant = segment.bitwiseAND(_signed((1 << width) - 1 ^ 1 << bit))
-            pieces = [_bits(rest, *cut) for cut in _cuts(max_distance + 1, BITS - width)] if wide else [F.lit(0)]
-            keys += [F.xxhash64(F.lit(len(keys) + i), variant, piece) for i, piece in enumerate(pieces)]
-    return F.array(*keys)
+            variants += [F.hash(variant, piece) for piece in _pieces(rest, BITS - width, max_distance - 1)]
+    return F.array(*whole, *variants)
 
 
-def first_shared_slot(difference: Column, max_distance: int, wide: bool) -> Column:
-    """The first slot in which two fingerprints with these differing bits have the same key.
+def meeting_slot(difference: Column, max_distance: int) -> Column:
+    """One slot in which two fingerprints with these differing bits have the same key.
 
-    A pair meets in every slot it shares; taking it in the first alone gives it once.
+    A pair can meet in many slots; taking it in this one alone gives it once.
     """
-    pieces = max_distance + 1 if wide else 1
-    slot = None
-    for first, width in _cuts(max_distance // 2 + 1):
-        segment, rest = _bits(difference, first, width), _without_segment(difference, first, width)
-        bit = F.when(segment == 0, 0).otherwise(F.bit_count(segment - 1))
-        here = (bit + first) * pieces
-        usable = F.bit_count(segment) <= 1
-        if wide:
-            equal = [_bits(rest, *cut) == 0 for cut in _cuts(pieces, BITS - width)]
-            here += F.coalesce(*(F.when(same, i) for i, same in enumerate(equal)))
-        slot = F.when(usable, here) if slot is None else slot.when(usable, here)
-    return slot
+    segments, varied = _segments(max_distance)
+    parts = [(_bits(difference, *cut), _without_segment(difference, *cut), BITS - cut[1]) for cut in segments]
+
+    def equal_piece(pieces: list[Column]) -> Column:
+        return F.coalesce(*(F.when(piece == 0, i) for i, piece in enumerate(pieces)))
+
+    cases, start = [], 0
+    for segment, rest, width in parts:
+        pieces = _pieces(rest, width, max_distance)
+        cases.append((segment == 0, start + equal_piece(pieces)))
+        start += len(pieces)
+    for segment, rest, width in parts[:varied]:
+        pieces = _pieces(rest, width, max_distance - 1)
+        cases.append((F.bit_count(segment) == 1, start + F.bit_count(segment - 1) * len(pieces) + equal_piece(pieces)))
+        start += (BITS - width) * len(pieces)
+    return F.coalesce(*(F.when(*case) for case in cases))
 
 
 def _one_bit_apart(prints: DataFrame) -> DataFrame:
@@ -142,16 +158,10 @@ def _one_bit_apart(prints: DataFrame) -> DataFrame:
     return flips.join(prints.where(~even).select(F.col("print").alias("b")), "b").select("a", "b")
 
 
-def print_groups(prints: DataFrame, max_distance: int = MAX_DISTANCE, wide: bool | None = None) -> DataFrame:
-    """``print, root`` for distinct fingerprints: those linked by steps of ``max_distance`` bits share a root.
-
-    ``wide`` keys propose fewer wrong pairs and make more index rows; by default the
-    number of fingerprints decides.  The groups are the same either way.
-    """
+def print_groups(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """``print, root`` for distinct fingerprints: those linked by steps of ``max_distance`` bits share a root."""
     if max_distance == 0:
         return prints.select("print", F.col("print").alias("root"))
-    if wide is None:
-        wide = prints.count() > WIDE_KEYS_FROM
     clusters = connected_components(_one_bit_apart(prints)).select(F.col("node").alias("print"), F.col("root").alias("cluster"))
     sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
     labelled = stored(
@@ -161,9 +171,9 @@ def print_groups(prints: DataFrame, max_distance: int = MAX_DISTANCE, wide: bool
         .select("print", "cluster", F.coalesce("size", F.lit(1)).alias("size")),
         "clusters",
     )
-    same_key = Window.partitionBy("key")
+    same_key = Window.partitionBy("slot", "key")
     shared = stored(
-        labelled.select("print", "cluster", "size", F.posexplode(variant_keys(F.col("print"), max_distance, wide)).alias("slot", "key"))
+        labelled.select("print", "cluster", "size", F.posexplode(variant_keys(F.col("print"), max_distance)).alias("slot", "key"))
         .select(
             "key",
             "slot",
@@ -178,9 +188,9 @@ def print_groups(prints: DataFrame, max_distance: int = MAX_DISTANCE, wide: bool
     )
     a, b = shared.where("cluster != largest").alias("a"), shared.alias("b")
     difference = F.col("a.print").bitwiseXOR(F.col("b.print"))
-    close = (F.bit_count(difference) <= max_distance) & (F.col("a.slot") == first_shared_slot(difference, max_distance, wide))
+    close = (F.bit_count(difference) <= max_distance) & (F.col("a.slot") == meeting_slot(difference, max_distance))
     once = (F.col("b.cluster") == F.col("b.largest")) | (F.col("a.cluster") < F.col("b.cluster"))
-    links = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.cluster") != F.col("b.cluster")) & once & close)
+    links = a.join(b, (F.col("a.slot") == F.col("b.slot")) & (F.col("a.key") == F.col("b.key")) & (F.col("a.cluster") != F.col("b.cluster")) & once & close)
     merged = connected_components(links.select(F.col("a.cluster").alias("a"), F.col("b.cluster").alias("b")).distinct())
     return labelled.join(merged.withColumnRenamed("node", "cluster"), "cluster", "left").select("print", F.coalesce("root", "cluster").alias("root"))
 
