@@ -145,7 +145,7 @@ def meeting_slot(difference: Column, max_distance: int) -> Column:
         start += len(pieces)
     for segment, rest, width in parts[:varied]:
         pieces = _pieces(rest, width, max_distance - 1)
-        cases.append((F.bit_count(segment) == 1, start + F.bit_count(segment - 1) * len(pieces) + equal_piece(pieces)))
+        cases.append((F.bit_count(segment) == 1, start + (F.length(F.bin(segment)) - 1) * len(pieces) + equal_piece(pieces)))
         start += (BITS - width) * len(pieces)
     return F.coalesce(*(F.when(*case) for case in cases))
 
