@@ -33,6 +33,8 @@ from ..workspace import written
 
 POINTER, REPORT, REJECTS = "_current.json", "report", "rejects"
 DIGEST_BLOCK = 64 * 1024 * 1024
+#: Bytes of a block that are held at once.
+DIGEST_PIECE = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,10 @@ def block_digests(files: DataFrame, block_bytes: int = DIGEST_BLOCK, opener: str
             for path, block in zip(batch.column("path").to_pylist(), batch.column("block").to_pylist()):
                 system, name = storage(path, opener)
                 with system.open_input_file(name) as source:
-                    digests.append(hashlib.sha256(source.read_at(block_bytes, block * block_bytes)).digest())
+                    digest, end = hashlib.sha256(), min((block + 1) * block_bytes, source.size())
+                    for at in range(block * block_bytes, end, DIGEST_PIECE):
+                        digest.update(source.read_at(min(DIGEST_PIECE, end - at), at))
+                    digests.append(digest.digest())
             yield pa.RecordBatch.from_arrays([batch.column("path"), batch.column("block"), pa.array(digests, pa.binary())], names=["path", "block", "digest"])
 
     last = F.greatest(F.col("length") - 1, F.lit(0)) / block_bytes

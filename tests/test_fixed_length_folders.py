@@ -9,7 +9,7 @@ from ledgerloom.copybook import parse_copybook
 from ledgerloom.functions.dates import seconds_between
 from ledgerloom.layouts import trxn_layout
 from ledgerloom.plans.extracts import convert_folder
-from ledgerloom.sources import extracts
+from ledgerloom.sources import extract_sink, extracts
 from ledgerloom.sources.extracts import read_extract_folder, read_fixed_length, write_extract
 
 
@@ -84,3 +84,15 @@ def test_lags_ignore_clock_changes(spark, zone):
         assert times.select(seconds_between(F.col("a"), F.col("b"))).first()[0] == 5400
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("length, sizes", [(4000, [10_000, 1, 3]), (24, [200_000, *[500] * 300])])
+def test_records_are_read_in_small_batches(tmp_path, length, sizes):
+    for i, size in enumerate(sizes):
+        (tmp_path / f"{i:04d}.dat").write_bytes(b"".join(b"%0*d" % (length, n) for n in range(size)))
+    reader = extract_sink._FixedLengthReader({"path": str(tmp_path), "record_length": str(length)})
+    got = []
+    for batch in (batch for task in reader.partitions() for batch in reader.read(task)):
+        assert batch.nbytes <= 4 << 20
+        got += [(file[-8:-4], number, int(record)) for file, number, record in zip(*(column.to_pylist() for column in batch.columns))]
+    assert got == [(f"{i:04d}", n, n) for i, size in enumerate(sizes) for n in range(size)]
