@@ -11,7 +11,6 @@ above them that has one.  Everything is DataFrame operations.
 
 from __future__ import annotations
 
-from functools import reduce
 from importlib.resources import files as package_files
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -183,9 +182,19 @@ def scan_licenses(files: DataFrame) -> DataFrame:
     )
 
 
+def document_paths(source: Column, lang: Column, doc_id: Column) -> Column:
+    """A path of its own for every document, below its source; it ends with the document's id.
+
+    A source can be the path or address of a file.  If that is a licence file, the document keeps its name
+    and directory (``acme/tool/LICENSE.en.7``), so that it covers all sources in and below ``acme/tool``.
+    A source without a directory is the name of a collection, never a licence file.
+    """
+    mark = F.when(source.rlike("[^/]/") & source.rlike(LICENSE_FILE), ".").otherwise("/")
+    return F.concat(F.coalesce(source, F.lit("unknown")), mark, F.coalesce(lang, F.lit("unknown")), mark, doc_id.cast("string"))
+
+
 def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
-    """The licence that every document states; the documents have no file names, so none is inherited."""
-    parts = [F.coalesce(column, F.lit("unknown")) for column in ("source", "lang")]
-    path = reduce(lambda a, b: F.concat(a, F.lit("/"), b), [*parts, F.col("doc_id").cast("string")])
+    """The licence of every document: its own, or that of the nearest licence file above it where sources are paths of files."""
+    path = document_paths(F.col("source"), F.col("lang"), F.col("doc_id"))
     scanned = scan_licenses(documents(spark, tables).select(path.alias("path"), "text"))
-    return scanned.select(F.substring_index("path", "/", -1).cast("bigint").alias("doc_id"), "license", "cosine", "inherited_from")
+    return scanned.select(F.regexp_extract("path", "[^/.]*$", 0).cast("bigint").alias("doc_id"), "license", "cosine", "inherited_from")
